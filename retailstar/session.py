@@ -52,3 +52,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by the Python workers, once per context.
+
+    Steps that run Python on executors (workbook decoding, pandas writers)
+    need the package there. It is zipped and added with ``addPyFile``; on a
+    cluster where the package is installed this is harmless.
+    """
+    import tempfile
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (id(spark.sparkContext._jsc), package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir.rstrip(os.sep))
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
