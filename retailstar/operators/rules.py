@@ -108,13 +108,16 @@ def tag_records(
     spec: CleaningSpec,
     order_col: str = "rec_no",
     passthrough: Sequence[str] = (),
+    dedup_order: Sequence[str] = (),
 ) -> DataFrame:
     """Tag every record of ``df`` with its outcome under ``spec``.
 
     Output columns: ``order_col``, ``record_id`` (the id text after null
     tokens), the ``spec.output`` columns, ``reason_code`` and ``reason``
     (NULL for kept records), ``logged`` (NULL for kept records), ``_bad``
-    and the ``passthrough`` columns unchanged.
+    and the ``passthrough`` columns unchanged. ``dedup_order`` names
+    columns that decide "first" before the order column (for example an
+    arrival time); the order column breaks ties and must be unique.
     """
     tok = apply_null_tokens if spec.null_tokens else (lambda c: F.col(c))
     raw = df.select(
@@ -134,8 +137,9 @@ def tag_records(
     candidates = ruled.where(F.col("_code").isNull())
     if not spec.dedup.nulls_equal:
         candidates = candidates.where(key.isNotNull())
-    firsts = candidates.groupBy(key.alias("_k")).agg(F.min(ORD).alias("_first")).select("_first")
-    joined = ruled.join(firsts, ruled[ORD] == firsts["_first"], "left")
+    rank = F.struct(*[F.col(c) for c in dedup_order], F.col(ORD)) if dedup_order else F.col(ORD)
+    firsts = candidates.groupBy(key.alias("_k")).agg(F.min(rank).alias("_first")).select("_first")
+    joined = ruled.join(firsts, rank == firsts["_first"], "left")
 
     in_scope = F.lit(True) if spec.dedup.nulls_equal else key.isNotNull()
     dup = F.col("_code").isNull() & F.col("_first").isNull() & in_scope

@@ -365,3 +365,59 @@ kept AS (
 rj AS (SELECT source, count(*) FILTER (WHERE logged) AS logged, count(*) FILTER (WHERE NOT logged) AS silent FROM rejects GROUP BY 1)
 SELECT ins.source, rows_in, kept, coalesce(logged, 0) AS logged, coalesce(silent, 0) AS silent
 FROM ins JOIN kept USING (source) LEFT JOIN rj USING (source)"""
+
+
+def _profile_part(table: str, cols: tuple[str, ...]) -> str:
+    rows = []
+    for c in cols:
+        rows.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {c} IN ({_TOKENS})) AS null_tokens, "
+            f"count(*) FILTER (WHERE {_strip(c)} <> {c}) AS padded, "
+            f"count(DISTINCT {c}) AS distinct_values FROM {table}")
+    return " UNION ALL ".join(rows)
+
+
+_RAW = {
+    "customers": ("customer_id", "full_name", "email", "phone", "city", "created_at"),
+    "orders": ("order_id", "customer_id", "product_id", "quantity", "unit_price", "currency", "status",
+               "order_timestamp"),
+    "products": ("product_id", "product_name", "category", "price", "currency", "is_active"),
+    "payments": ("payment_id", "order_id", "amount", "currency", "payment_method", "payment_timestamp"),
+    "events": ("event_id", "customer_id", "product_id", "event_type", "event_timestamp"),
+}
+_IDS = {"customers": "customer_id", "orders": "order_id", "products": "product_id",
+        "payments": "payment_id", "events": "event_id"}
+
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(_profile_part(f"shop_{s}", cols) for s, cols in _RAW.items())
+
+
+def _dup_part(source: str) -> str:
+    cols = _RAW[source]
+    ident = _strip(_IDS[source] if source == "orders" else _tok(_IDS[source]))
+    same = " AND ".join(f"r.{c} IS NOT DISTINCT FROM f.{c}" for c in cols)
+    return f"""SELECT '{source}' AS source, r.rec_no, r._id AS record_id, f.rec_no AS first_rec_no, ({same}) AS same_content
+FROM (SELECT *, {ident} AS _id FROM shop_{source}) r
+JOIN (SELECT * FROM (SELECT *, {ident} AS _id, row_number() OVER (PARTITION BY {ident} ORDER BY rec_no) AS rn FROM shop_{source}) WHERE rn = 1) f
+  ON r._id = f._id AND r.rec_no > f.rec_no"""
+
+
+DUPLICATE_RECORDS_SQL = " UNION ALL ".join(_dup_part(s) for s in _RAW)
+
+EMAIL_COLLISION_GROUPS_SQL = f"""
+WITH r AS (
+  SELECT rec_no, {_int(_tok('customer_id'))} AS customer_id, lower({_strip(_tok('email'))}) AS email
+  FROM shop_customers WHERE {_tok('customer_id')} IS NOT NULL)
+SELECT email, count(DISTINCT customer_id) AS customers, count(*) AS records,
+       arg_min(customer_id, rec_no) AS kept_customer_id
+FROM r WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT customer_id) >= 2"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH e AS (
+  SELECT arrived_at, {_ts(_tok('event_timestamp'), 'yyyy-MM-dd HH:mm:ss')} AS ts
+  FROM shop_events WHERE {_tok('customer_id')} IS NOT NULL)
+SELECT CAST(arrived_at AS DATE) AS arrival_date, count(*) AS records,
+       count(*) FILTER (WHERE date_diff('second', ts, arrived_at) > 86400) AS late_records,
+       max(date_diff('second', ts, arrived_at)) AS max_delay_seconds
+FROM e WHERE ts IS NOT NULL GROUP BY 1"""

@@ -281,3 +281,95 @@ def signup_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-up cohorts and their conversion to ordering."""
     return reports.signup_cohort_conversion(_table(spark, data_dir, "dim_customers"),
                                             _table(spark, data_dir, "fact_orders"))
+
+
+# Data quality -------------------------------------------------------------
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, null tokens, padded and distinct values of every source column."""
+    from retailstar.operators.quality import profile_columns
+    from retailstar.sources.tables import SOURCE_TABLES
+
+    tables = {SOURCE_TABLES[s]: df for s, df in read_sources(spark, data_dir).items()}
+    return profile_columns(tables)
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records repeating the id of an earlier record of the same source."""
+    from retailstar.operators.quality import duplicate_records as dups
+
+    return dups(read_sources(spark, data_dir))
+
+
+def email_collision_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised emails shared by several customer ids."""
+    from retailstar.operators.quality import email_collision_groups as groups
+
+    return groups(read_source(spark, data_dir, "customers"))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked, directly or transitively, by a shared email or phone."""
+    from retailstar.functions.parse import parse_integer
+    from retailstar.functions.text import apply_null_tokens, normalize_email, normalize_phone
+    from retailstar.operators.graph import connected_components, star_edges
+    from retailstar.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    rec = read_source(spark, data_dir, "customers").select(
+        parse_integer(apply_null_tokens("customer_id")).alias("id"),
+        normalize_email(apply_null_tokens("email")).alias("email"),
+        normalize_phone(apply_null_tokens("phone")).alias("phone"),
+    ).where(F.col("id").isNotNull())
+    members = rec.where(F.col("email").isNotNull() & (F.col("email") != "")).select(
+        F.concat(F.lit("e:"), "email").alias("item"), F.col("id").alias("member")
+    ).unionByName(
+        rec.where(F.col("phone").isNotNull() & (F.col("phone") != "UNKNOWN")).select(
+            F.concat(F.lit("p:"), "phone").alias("item"), F.col("id").alias("member"))
+    )
+    comp = connected_components(rec.select("id"), star_edges(members))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return comp.join(sizes, "component").select(
+        F.col("id").alias("customer_id"), F.col("component").alias("group_id"),
+        F.col("group_size").cast("bigint"))
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: valid event records, those over a day late, worst delay."""
+    from retailstar.functions.parse import parse_timestamp
+    from retailstar.functions.text import apply_null_tokens
+
+    ev = read_source(spark, data_dir, "events").select(
+        "arrived_at",
+        parse_timestamp(apply_null_tokens("event_timestamp"), cleaning.EVENT_TIME_FORMAT).alias("ts"),
+        apply_null_tokens("customer_id").alias("customer_id"),
+    ).where(F.col("ts").isNotNull() & F.col("customer_id").isNotNull())
+    delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("arrived_at"))
+    return ev.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count(F.when(delay > 86400, 1)).cast("bigint").alias("late_records"),
+        F.max(delay).cast("bigint").alias("max_delay_seconds"),
+    )
+
+
+# Approximate reports ------------------------------------------------------
+
+def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active customers per day."""
+    from retailstar.operators import approx
+
+    return approx.approx_daily_active_customers(_table(spark, data_dir, "fact_events"))
+
+
+def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate monthly percentiles of order totals."""
+    from retailstar.operators import approx
+
+    return approx.approx_order_total_quantiles(_table(spark, data_dir, "fact_orders"))
+
+
+def approx_top_viewed_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Most viewed products with view counts."""
+    from retailstar.operators import approx
+
+    return approx.approx_top_viewed_products(_table(spark, data_dir, "fact_events"), k)

@@ -45,6 +45,14 @@ CASES = {
 }
 
 
+CASES.update({
+    "data_quality_profile": (jobs.data_quality_profile, sql.DATA_QUALITY_PROFILE_SQL, False),
+    "duplicate_records": (jobs.duplicate_records, sql.DUPLICATE_RECORDS_SQL, False),
+    "email_collision_groups": (jobs.email_collision_groups, sql.EMAIL_COLLISION_GROUPS_SQL, False),
+    "late_event_report": (jobs.late_event_report, sql.LATE_EVENT_REPORT_SQL, False),
+})
+
+
 @pytest.fixture(scope="module", params=["small", "odd"])
 def tables(request, small_dir, odd_dir):
     path = small_dir if request.param == "small" else odd_dir
