@@ -67,7 +67,12 @@ def _text(prefix: str, value) -> F.Column:
     return F.concat(F.lit(prefix), F.coalesce(value, F.lit("nan")))
 
 
-def customers_spec(nulls_equal: bool = True, date_format: str = CUSTOMER_DATE_FORMAT) -> CleaningSpec:
+def _timestamp(c, fmt: str | None):
+    # A declared format parses exactly; None parses each value by the mixed list.
+    return parse_timestamp(c, fmt) if fmt else parse_timestamp_mixed(c)
+
+
+def customers_spec(nulls_equal: bool = True, date_format: str | None = CUSTOMER_DATE_FORMAT) -> CleaningSpec:
     """Customers: normalise text, require an id, keep the first per email."""
     c = F.col
     return CleaningSpec(
@@ -80,7 +85,7 @@ def customers_spec(nulls_equal: bool = True, date_format: str = CUSTOMER_DATE_FO
             "email": normalize_email(c("email")),
             "phone": normalize_phone(c("phone")),
             "city": c("city"),
-            "created_at": parse_timestamp(c("created_at"), date_format),
+            "created_at": _timestamp(c("created_at"), date_format),
         },
         rules=[Rule("missing_customer_id", c("customer_id").isNull(), F.lit(REASON_MISSING_CUSTOMER))],
         dedup=Dedup(
@@ -164,7 +169,7 @@ def products_spec(boolean_mode: str = "truthy") -> CleaningSpec:
     )
 
 
-def payments_spec(time_format: str = PAYMENT_TIME_FORMAT) -> CleaningSpec:
+def payments_spec(time_format: str | None = PAYMENT_TIME_FORMAT) -> CleaningSpec:
     """Payments: require a positive numeric amount, default the method."""
     c = F.col
     return CleaningSpec(
@@ -177,7 +182,7 @@ def payments_spec(time_format: str = PAYMENT_TIME_FORMAT) -> CleaningSpec:
             "amount": parse_decimal(c("amount")),
             "currency": c("currency"),
             "payment_method": F.coalesce(c("payment_method"), F.lit("unknown")),
-            "payment_timestamp": parse_timestamp(c("payment_timestamp"), time_format),
+            "payment_timestamp": _timestamp(c("payment_timestamp"), time_format),
         },
         rules=[
             Rule("invalid_amount", c("v_amount").isNull(), F.lit(REASON_BAD_AMOUNT)),
@@ -191,7 +196,7 @@ def payments_spec(time_format: str = PAYMENT_TIME_FORMAT) -> CleaningSpec:
     )
 
 
-def events_spec(time_format: str = EVENT_TIME_FORMAT) -> CleaningSpec:
+def events_spec(time_format: str | None = EVENT_TIME_FORMAT) -> CleaningSpec:
     """Events: require a time and a customer, keep the first per event id."""
     c = F.col
     return CleaningSpec(
@@ -203,7 +208,7 @@ def events_spec(time_format: str = EVENT_TIME_FORMAT) -> CleaningSpec:
             "customer_id": parse_integer(c("customer_id")),
             "product_id": parse_integer(c("product_id")),
             "event_type": c("event_type"),
-            "event_timestamp": parse_timestamp(c("event_timestamp"), time_format),
+            "event_timestamp": _timestamp(c("event_timestamp"), time_format),
         },
         rules=[
             Rule("invalid_timestamp", c("v_event_timestamp").isNull(), F.lit(REASON_INVALID_TIMESTAMP)),

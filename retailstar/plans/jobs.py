@@ -373,3 +373,97 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str, k: int = 20)
     from retailstar.operators import approx
 
     return approx.approx_top_viewed_products(_table(spark, data_dir, "fact_events"), k)
+
+
+# Incremental merges -------------------------------------------------------
+
+def upsert_orders_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order fact built by merging the landed order files one at a time."""
+    import os
+
+    from retailstar.plans.upsert import upsert_orders_by_file as merge
+    from retailstar.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "orders-upsert")
+    return merge(spark, read_source(spark, data_dir, "orders"), os.path.join(out_dir, "fact_orders"),
+                 os.path.join(out_dir, "rejects"))
+
+
+def upsert_customers_by_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customer dimension built by merging the landed customer files one at a time."""
+    import os
+
+    from retailstar.plans.upsert import upsert_customers_by_file as merge
+    from retailstar.session import scratch_path
+
+    out_dir = out_dir or scratch_path(spark, "customers-upsert")
+    return merge(spark, read_source(spark, data_dir, "customers"), os.path.join(out_dir, "dim_customers"),
+                 os.path.join(out_dir, "rejects"))
+
+
+# Variants and outside systems ----------------------------------------------
+
+def clean_with_inferred_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean customers, payments and events with each date format guessed from its first value.
+
+    One row per date column: the first value, the format inferred from it
+    (``mixed`` when none fits, in which case each value is parsed on its
+    own), records in, records kept, and kept records whose date parsed.
+    """
+    from retailstar.operators.date_inference import first_value, infer_format
+
+    columns = (("customers", "created_at"), ("payments", "payment_timestamp"), ("events", "event_timestamp"))
+    makers = {
+        "customers": lambda f: cleaning.customers_spec(date_format=f),
+        "payments": lambda f: cleaning.payments_spec(time_format=f),
+        "events": lambda f: cleaning.events_spec(time_format=f),
+    }
+    parts = []
+    for source, column in columns:
+        raw = read_source(spark, data_dir, source)
+        value = first_value(raw, column, ORDER)
+        fmt = infer_format(raw, value)
+        tagged = tag_records(raw, makers[source](fmt), ORDER)
+        parts.append(tagged.agg(
+            F.count(F.lit(1)).cast("bigint").alias("rows_in"),
+            F.count(F.when(F.col("reason_code").isNull(), 1)).cast("bigint").alias("kept"),
+            F.count(F.when(F.col("reason_code").isNull() & F.col(column).isNotNull(), 1))
+            .cast("bigint").alias("parsed"),
+        ).select(F.lit(source).alias("source"), F.lit(column).alias("column_name"),
+                 F.lit(value).cast("string").alias("first_value"),
+                 F.lit(fmt or "mixed").alias("inferred_format"), "rows_in", "kept", "parsed"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
+                         properties: dict | None = None) -> DataFrame:
+    """Load the six warehouse tables over JDBC (truncate, then insert) and verify them.
+
+    Without ``url`` an in-memory Derby database inside this process is used,
+    which only a single-JVM (local) run can reach. Returns per table the
+    row count read back and the number of rows that differ from the tables
+    built here.
+    """
+    import uuid
+
+    from retailstar.sinks import jdbc
+
+    if url is None:
+        url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex[:8]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    properties = properties or {}
+    tables = warehouse_tables(spark, data_dir)
+    jdbc.create_tables(spark, url, properties)
+    jdbc.load_tables(tables, url, properties)
+    parts = []
+    for name, want in tables.items():
+        got = jdbc.read_table(spark, url, name, properties).select(
+            *[F.col(f.name).cast(f.dataType) for f in warehouse.WAREHOUSE_SCHEMAS[name].fields])
+        got = got.persist()
+        mismatched = got.exceptAll(want).count() + want.exceptAll(got).count()
+        parts.append((name, got.count(), mismatched))
+        got.unpersist()
+    return spark.createDataFrame(parts, "table_name string, row_count bigint, mismatched_rows bigint")
