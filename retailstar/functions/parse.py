@@ -90,7 +90,8 @@ def parse_integer(c: Column | str, type_: str = "bigint") -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     d = c.try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast(type_))
+    # Plain digits take the cheap integer cast; only other forms pay for decimals.
+    return F.coalesce(c.try_cast(type_), F.when(d == F.floor(d), d.try_cast(type_)))
 
 
 def is_false_truthy(c: Column) -> Column:
