@@ -27,6 +27,9 @@ MIXED_TIMESTAMP_FORMATS = (
     "dd.MM.yyyy",
 )
 
+# Formats whose text Spark's cast to TIMESTAMP_NTZ reads as is.
+_ISO_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-dd")
+
 _FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2}
 _TOKEN = re.compile(r"yyyy|MM|dd|HH|mm|ss|'[^']*'|.", re.S)
 
@@ -68,6 +71,9 @@ def parse_timestamp(c: Column | str, fmt: str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     regex, iso = format_regex(fmt)
+    if fmt in _ISO_FORMATS:
+        # ISO-shaped text reads as a time directly once its shape is checked.
+        return F.when(c.rlike(regex), c.try_cast("timestamp_ntz"))
     return F.when(c.rlike(regex), F.regexp_replace(c, regex, iso).try_cast("timestamp_ntz"))
 
 

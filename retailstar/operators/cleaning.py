@@ -23,7 +23,7 @@ from retailstar.functions.parse import (
     parse_timestamp_mixed,
 )
 from retailstar.functions.text import normalize_email, normalize_phone, strip_text
-from retailstar.operators.rules import CleaningSpec, Dedup, Rule, kept_rows, rejected_rows, tag_records
+from retailstar.operators.rules import CleaningSpec, Dedup, Rule, clean_records, rejected_rows, tag_records
 
 SOURCES = ("customers", "orders", "products", "payments", "events")
 
@@ -256,7 +256,7 @@ def reject_log(tagged: dict[str, DataFrame], specs: dict[str, CleaningSpec] | No
 
 
 def _clean(df: DataFrame, spec: CleaningSpec, order_col: str) -> DataFrame:
-    return kept_rows(tag_records(df, spec, order_col), spec, order_col)
+    return clean_records(df, spec, order_col)
 
 
 def clean_customers(df: DataFrame, order_col: str = "rec_no", nulls_equal: bool = True) -> DataFrame:

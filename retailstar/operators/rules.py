@@ -103,6 +103,24 @@ def _first_failure(rules: Sequence[Rule]) -> tuple[Column, Column]:
     return code, reason
 
 
+def _ruled(df: DataFrame, spec: CleaningSpec, order_col: str, passthrough: Sequence[str]) -> DataFrame:
+    """Raw columns after null tokens, derived ``v_`` columns, ``_code``, ``_reason``, ``_bad``."""
+    tok = apply_null_tokens if spec.null_tokens else (lambda c: F.col(c))
+    raw = df.select(
+        F.col(order_col).alias(ORD),
+        *[tok(c).alias(c) for c in spec.raw_columns],
+        *[F.col(c) for c in passthrough],
+    )
+    derived = raw.select("*", *[e.alias(f"v_{n}") for n, e in spec.derive.items()])
+
+    code, reason = _first_failure(spec.rules)
+    bad = F.lit(False)
+    for raw_name, derived_name in spec.typed:
+        bad = bad | (F.col(raw_name).isNotNull() & F.col(f"v_{derived_name}").isNull())
+    ruled = derived.select("*", code.alias("_code"), reason.alias("_reason"), bad.alias("_bad"))
+    return ruled
+
+
 def tag_records(
     df: DataFrame,
     spec: CleaningSpec,
@@ -119,19 +137,7 @@ def tag_records(
     columns that decide "first" before the order column (for example an
     arrival time); the order column breaks ties and must be unique.
     """
-    tok = apply_null_tokens if spec.null_tokens else (lambda c: F.col(c))
-    raw = df.select(
-        F.col(order_col).alias(ORD),
-        *[tok(c).alias(c) for c in spec.raw_columns],
-        *[F.col(c) for c in passthrough],
-    )
-    derived = raw.select("*", *[e.alias(f"v_{n}") for n, e in spec.derive.items()])
-
-    code, reason = _first_failure(spec.rules)
-    bad = F.lit(False)
-    for raw_name, derived_name in spec.typed:
-        bad = bad | (F.col(raw_name).isNotNull() & F.col(f"v_{derived_name}").isNull())
-    ruled = derived.select("*", code.alias("_code"), reason.alias("_reason"), bad.alias("_bad"))
+    ruled = _ruled(df, spec, order_col, passthrough)
 
     key = F.col(spec.dedup.key)
     candidates = ruled.where(F.col("_code").isNull())
@@ -179,3 +185,36 @@ def rejected_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_n
 
 
 Derivation = Callable[[], CleaningSpec]
+
+
+def clean_records(
+    df: DataFrame,
+    spec: CleaningSpec,
+    order_col: str = "rec_no",
+    passthrough: Sequence[str] = (),
+    dedup_order: Sequence[str] = (),
+    internal: bool = False,
+) -> DataFrame:
+    """Only the kept records of ``df`` under ``spec``, in a single pass.
+
+    Equal to the kept rows of :func:`tag_records`, without the duplicates:
+    each key's first valid record is picked by one ``min_by`` aggregation,
+    which combines map-side (a hot key costs one row per task in the
+    shuffle) and reads the input once. With ``internal`` the ``_bad`` flag
+    and ``record_id`` are kept for the warehouse key check.
+    """
+    ruled = _ruled(df, spec, order_col, passthrough)
+    valid = ruled.where(F.col("_code").isNull())
+    cols = [F.col(ORD).alias(order_col), *[F.col(f"v_{n}").alias(n) for n in spec.output]]
+    if internal:
+        cols += [F.col("_bad"), F.col(spec.id_column).alias("record_id")]
+    cols += [F.col(c) for c in passthrough]
+    names = [order_col, *spec.output] + (["_bad", "record_id"] if internal else []) + list(passthrough)
+    rank = F.struct(*[F.col(c) for c in dedup_order], F.col(ORD)) if dedup_order else F.col(ORD)
+    key = F.col(spec.dedup.key)
+    keyed = valid if spec.dedup.nulls_equal else valid.where(key.isNotNull())
+    firsts = keyed.groupBy(key.alias("_k")).agg(F.min_by(F.struct(*cols), rank).alias("_r")).select(
+        *[F.col(f"_r.{n}").alias(n) for n in names])
+    if spec.dedup.nulls_equal:
+        return firsts
+    return firsts.unionByName(valid.where(key.isNull()).select(*cols))

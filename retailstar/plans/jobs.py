@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning, reports, warehouse
-from retailstar.operators.rules import kept_rows, tag_records
+from retailstar.operators.rules import clean_records, tag_records
 from retailstar.sources.tables import read_source, read_sources
 
 ORDER = "rec_no"
@@ -27,13 +27,10 @@ def tagged_sources(spark: SparkSession, data_dir: str, specs=None,
 def clean_tables(spark: SparkSession, data_dir: str, keep_internal: bool = False) -> dict[str, DataFrame]:
     """The five clean tables (with ``_bad``/``record_id`` when ``keep_internal``)."""
     specs = cleaning.default_specs()
-    tagged = tagged_sources(spark, data_dir, specs)
-    out = {}
-    for name, df in tagged.items():
-        kept = df.where(F.col("reason_code").isNull())
-        cols = [ORDER, *specs[name].output] + (["_bad", "record_id"] if keep_internal else [])
-        out[name] = kept.select(*cols)
-    return out
+    return {
+        name: clean_records(df, specs[name], ORDER, internal=keep_internal)
+        for name, df in read_sources(spark, data_dir).items()
+    }
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, keep_internal: bool = False) -> dict[str, DataFrame]:
@@ -59,8 +56,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, data_dir: str, source: str, specs) -> DataFrame:
-    spec = specs[source]
-    return kept_rows(tag_records(read_source(spark, data_dir, source), spec, ORDER), spec, ORDER)
+    return clean_records(read_source(spark, data_dir, source), specs[source], ORDER)
 
 
 # Cleaning ---------------------------------------------------------------
