@@ -26,3 +26,20 @@ def write_reject_csv(rejects: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+
+
+def register_tables(spark, out_dir: str, tables, database: str | None = None) -> list[str]:
+    """Register written Parquet tables in the session catalog by name.
+
+    Each ``<out_dir>/<name>`` folder becomes an external table, so reports can
+    also be written in SQL against ``dim_*`` and ``fact_*``.
+    """
+    import os
+
+    names = []
+    for name in tables:
+        full = f"{database}.{name}" if database else name
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(full, path=os.path.join(out_dir, name), source="parquet")
+        names.append(full)
+    return names
