@@ -195,13 +195,15 @@ def clean_records(
     dedup_order: Sequence[str] = (),
     internal: bool = False,
 ) -> DataFrame:
-    """Only the kept records of ``df`` under ``spec``, in a single pass.
-
-    Equal to the kept rows of :func:`tag_records`, without the duplicates:
-    each key's first valid record is picked by one ``min_by`` aggregation,
-    which combines map-side (a hot key costs one row per task in the
-    shuffle) and reads the input once. With ``internal`` the ``_bad`` flag
-    and ``record_id`` are kept for the warehouse key check.
+    """Only the kept records of ``df`` under ``spec``.
+
+    Equal to the kept rows of :func:`tag_records` without building the
+    duplicates: valid records are semi-joined, on their unique order key,
+    to the first order key of each deduplication key. The first keys come
+    from a hash aggregation of two narrow columns that combines map-side,
+    and unused columns are pruned all the way to the scan. With
+    ``internal`` the ``_bad`` flag and ``record_id`` are kept for the
+    warehouse key check.
     """
     ruled = _ruled(df, spec, order_col, passthrough)
     valid = ruled.where(F.col("_code").isNull())
@@ -209,12 +211,11 @@ def clean_records(
     if internal:
         cols += [F.col("_bad"), F.col(spec.id_column).alias("record_id")]
     cols += [F.col(c) for c in passthrough]
-    names = [order_col, *spec.output] + (["_bad", "record_id"] if internal else []) + list(passthrough)
     rank = F.struct(*[F.col(c) for c in dedup_order], F.col(ORD)) if dedup_order else F.col(ORD)
     key = F.col(spec.dedup.key)
     keyed = valid if spec.dedup.nulls_equal else valid.where(key.isNotNull())
-    firsts = keyed.groupBy(key.alias("_k")).agg(F.min_by(F.struct(*cols), rank).alias("_r")).select(
-        *[F.col(f"_r.{n}").alias(n) for n in names])
+    firsts = keyed.groupBy(key.alias("_k")).agg(F.min(rank).alias("_first")).select("_first")
+    kept = keyed.join(firsts, rank == firsts["_first"], "left_semi").select(*cols)
     if spec.dedup.nulls_equal:
-        return firsts
-    return firsts.unionByName(valid.where(key.isNull()).select(*cols))
+        return kept
+    return kept.unionByName(valid.where(key.isNull()).select(*cols))
