@@ -438,21 +438,24 @@ def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = N
                          properties: dict | None = None) -> DataFrame:
     """Load the six warehouse tables over JDBC (truncate, then insert) and verify them.
 
-    Without ``url`` an in-memory Derby database inside this process is used,
-    which only a single-JVM (local) run can reach. Returns per table the
-    row count read back and the number of rows that differ from the tables
+    The target tables must exist at ``url``. Without ``url`` a new in-memory
+    Derby database inside this process is created with the declared tables;
+    only a single-JVM (local) run can reach it. Returns per table the row
+    count read back and the number of rows that differ from the tables
     built here.
     """
     import uuid
 
     from retailstar.sinks import jdbc
 
-    if url is None:
+    own_database = url is None
+    if own_database:
         url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex[:8]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     properties = properties or {}
     tables = warehouse_tables(spark, data_dir)
-    jdbc.create_tables(spark, url, properties)
+    if own_database:
+        jdbc.create_tables(spark, url, properties)
     jdbc.load_tables(tables, url, properties)
     parts = []
     for name, want in tables.items():

@@ -32,14 +32,17 @@ def register_tables(spark, out_dir: str, tables, database: str | None = None) ->
     """Register written Parquet tables in the session catalog by name.
 
     Each ``<out_dir>/<name>`` folder becomes an external table, so reports can
-    also be written in SQL against ``dim_*`` and ``fact_*``.
+    also be written in SQL against ``dim_*`` and ``fact_*``. A name that is
+    already registered is refreshed, never dropped or replaced.
     """
     import os
 
     names = []
     for name in tables:
         full = f"{database}.{name}" if database else name
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(full, path=os.path.join(out_dir, name), source="parquet")
+        if spark.catalog.tableExists(full):
+            spark.catalog.refreshTable(full)
+        else:
+            spark.catalog.createTable(full, path=os.path.join(out_dir, name), source="parquet")
         names.append(full)
     return names
