@@ -46,8 +46,10 @@ def duplicate_records(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     The id is stripped, after null tokens except for orders. Each row names
     the first record with that id and whether all source columns equal it.
-    The first record per id is found by a partial aggregation; the join back
-    on a very frequent id is split by adaptive skew handling.
+    The first record per id is found by a hash aggregation of two narrow
+    columns and a semi join on the unique record number; the join of the
+    repeats to their first record on a very frequent id is split by
+    adaptive skew handling.
     """
     parts = []
     for source, df in sources.items():
@@ -55,15 +57,17 @@ def duplicate_records(sources: Mapping[str, DataFrame]) -> DataFrame:
         idc = ID_COLUMNS[source]
         ident = strip_text(F.col(idc) if source == "orders" else apply_null_tokens(idc))
         rec = df.select("rec_no", ident.alias("_id"), *cols).where(F.col("_id").isNotNull())
-        first = rec.groupBy("_id").agg(
-            F.min_by(F.struct(F.col("rec_no"), *[F.col(c) for c in cols]), F.col("rec_no")).alias("_f"))
-        joined = rec.join(first, "_id", "inner").where(F.col("rec_no") > F.col("_f.rec_no"))
+        firsts = rec.groupBy("_id").agg(F.min("rec_no").alias("_first"))
+        first_rows = rec.join(firsts.select("_first"), rec["rec_no"] == firsts["_first"], "left_semi").select(
+            F.col("_id").alias("_fid"), F.col("rec_no").alias("_frec"), *[F.col(c).alias(f"_f_{c}") for c in cols])
+        joined = rec.join(first_rows, rec["_id"] == first_rows["_fid"], "inner").where(
+            F.col("rec_no") > F.col("_frec"))
         same = F.lit(True)
         for c in cols:
-            same = same & F.col(c).eqNullSafe(F.col(f"_f.{c}"))
+            same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
         parts.append(joined.select(
             F.lit(source).alias("source"), F.col("rec_no").cast("bigint"),
-            F.col("_id").alias("record_id"), F.col("_f.rec_no").cast("bigint").alias("first_rec_no"),
+            F.col("_id").alias("record_id"), F.col("_frec").cast("bigint").alias("first_rec_no"),
             same.alias("same_content")))
     out = parts[0]
     for p in parts[1:]:
