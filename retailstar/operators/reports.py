@@ -321,3 +321,33 @@ def orphan_keys_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def unpaid_orders_by_month(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Per order month: clean orders with no payment at all, and their rounded total."""
+    paid = fact_payments.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    unpaid = fact_orders.join(paid, "order_id", "left_anti")
+    return unpaid.groupBy(F.year("date_id").alias("year"), F.month("date_id").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        round_money(_money_sum()).alias("amount"),
+    ).select(F.col("year").cast("int"), F.col("month").cast("int"), "orders", "amount")
+
+
+def repeat_buyers_by_month(fact_orders: DataFrame) -> DataFrame:
+    """Per month: ordering customers, and how many of them first ordered in an earlier month.
+
+    Each customer's first order month comes from one aggregation, so a
+    customer with a very large share of orders is combined map-side rather
+    than ordered inside one window.
+    """
+    monthly = (
+        fact_orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("date_id", "month").alias("m")).distinct()
+    )
+    first = monthly.groupBy("customer_id").agg(F.min("m").alias("first_m"))
+    joined = monthly.join(first, "customer_id")
+    return joined.groupBy("m").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count(F.when(F.col("first_m") < F.col("m"), 1)).cast("bigint").alias("repeat_customers"),
+    ).select(F.year("m").cast("int").alias("year"), F.month("m").cast("int").alias("month"),
+             "customers", "repeat_customers")

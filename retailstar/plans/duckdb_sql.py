@@ -421,3 +421,20 @@ SELECT CAST(arrived_at AS DATE) AS arrival_date, count(*) AS records,
        count(*) FILTER (WHERE date_diff('second', ts, arrived_at) > 86400) AS late_records,
        max(date_diff('second', ts, arrived_at)) AS max_delay_seconds
 FROM e WHERE ts IS NOT NULL GROUP BY 1"""
+
+REJECT_REASONS_SQL = WAREHOUSE_CTES + (
+    "SELECT source, reason_code, reason, count(*) AS rows FROM rejects WHERE logged GROUP BY ALL")
+
+UNPAID_ORDERS_BY_MONTH_SQL = WAREHOUSE_CTES + f"""
+SELECT CAST(year(o.date_id) AS INTEGER) AS year, CAST(month(o.date_id) AS INTEGER) AS month,
+       count(*) AS orders, {_M.format('sum(o.total_amount)')} AS amount
+FROM fact_orders o
+WHERE NOT EXISTS (SELECT 1 FROM fact_payments p WHERE p.order_id = o.order_id)
+GROUP BY ALL"""
+
+REPEAT_BUYERS_BY_MONTH_SQL = WAREHOUSE_CTES + """,
+m AS (SELECT DISTINCT customer_id, date_trunc('month', date_id) AS m FROM fact_orders WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS first_m FROM m GROUP BY 1)
+SELECT CAST(year(m.m) AS INTEGER) AS year, CAST(month(m.m) AS INTEGER) AS month, count(*) AS customers,
+       count(*) FILTER (WHERE f.first_m < m.m) AS repeat_customers
+FROM m JOIN f USING (customer_id) GROUP BY ALL"""

@@ -466,3 +466,22 @@ def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = N
         parts.append((name, got.count(), mismatched))
         got.unpersist()
     return spark.createDataFrame(parts, "table_name string, row_count bigint, mismatched_rows bigint")
+
+
+# Further reports ----------------------------------------------------------
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged rejects per source and reason text, so recurring bad values stand out."""
+    return reject_log(spark, data_dir).where(F.col("logged")).groupBy("source", "reason_code", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def unpaid_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders without any payment, per order month."""
+    return reports.unpaid_orders_by_month(_table(spark, data_dir, "fact_orders"),
+                                          _table(spark, data_dir, "fact_payments"))
+
+
+def repeat_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering customers per month and those who had ordered in an earlier month."""
+    return reports.repeat_buyers_by_month(_table(spark, data_dir, "fact_orders"))

@@ -12,6 +12,7 @@ TABLE_JOBS = [
     "revenue_by_category_month", "order_payment_balance", "customer_activity_summary",
     "product_view_to_order", "monthly_active_customers", "signup_cohort_conversion",
     "data_quality_profile", "duplicate_records", "email_collision_groups", "late_event_report",
+    "reject_reasons", "unpaid_orders_by_month", "repeat_buyers_by_month",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
