@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar.operators.cleaning import events_spec
-from retailstar.operators.rules import kept_rows, rejected_rows, tag_records
+from retailstar.operators.rules import rejected_rows, tag_records
 from retailstar.operators.warehouse import conform
 
 RAW_EVENT_SCHEMA = T.StructType([
