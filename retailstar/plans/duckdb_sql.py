@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs return.
+"""Independent SQL (DuckDB dialect) stating what the table jobs return.
 
 Each constant is one self-contained statement over the landed tables,
 registered as views named ``shop_customers`` ... ``shop_events``. It is an
