@@ -13,6 +13,8 @@ missing or repeated ids; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +54,18 @@ SPELLINGS = (
 )
 
 
+# Only texts that speak of licences or copyright have spellings to unify.
+MENTIONS = ("licen", "copyright", "creative commons", "(c)", "©")
+
+
 def canonical(text: Column) -> Column:
     """The form in which two spellings of one licence text are equal."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b(?! (?:notice|owner|holder))|\(c\)|©).*$", "")
-    for pattern, plain in SPELLINGS:
-        out = F.regexp_replace(out, pattern, plain)
-    return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    low = F.lower(text)
+    plain = F.regexp_replace(low, r"(?m)^[^\p{L}\n]*(?:copyright\b(?! (?:notice|owner|holder))|\(c\)|©).*$", "")
+    for pattern, usual in SPELLINGS:
+        plain = F.regexp_replace(plain, pattern, usual)
+    speaks = reduce(or_, [low.contains(word) for word in MENTIONS])
+    return F.trim(F.regexp_replace(F.when(speaks, plain).otherwise(low), r"[^\p{L}\p{N}]+", " "))
 
 
 def digests(spark: SparkSession, known: Iterable[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -74,10 +82,11 @@ def scan(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
                        F.monotonically_increasing_id().alias("_row"))
-    digest = F.sha2(canonical(F.col("_text")), 256)
-    pieces = rows.select("_row", "_id", digest.alias("text_digest"),
-                         F.explode(F.array_distinct(F.concat(F.array(F.col("_text")), F.split("_text", "\n"))))
-                         .alias("_piece"))
+    # The whole text's digest is taken before its lines multiply the row.
+    digested = rows.withColumn("text_digest", F.sha2(canonical(F.col("_text")), 256))
+    pieces = digested.select("_row", "_id", "text_digest",
+                             F.explode(F.array_distinct(F.concat(F.array("_text"), F.split("_text", "\n"))))
+                             .alias("_piece"))
     found = pieces.withColumn("digest", F.sha2(canonical(F.col("_piece")), 256)).join(known, "digest", "left")
     return (
         found.groupBy("_row", "_id", "text_digest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import credentials, decontamination, licences, packing, quality_rules, shards, toxicity
+from retailstar.llm import credentials, decontamination, language_model, licences, packing, quality_rules, shards, shingle_join, toxicity
 from retailstar.session import checkpoint_dir, ship_package
 
 SHARDS = 40
@@ -96,3 +96,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated() -> Column:
     """Whether benchmark passages make up a twentieth or more of a document's words."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document, by a model that one document in seven is held out of."""
+    return language_model.score(_table(spark, data_dir, "documents"), _remainder(7) == 2)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return shingle_join.near_groups(_table(spark, data_dir, "documents"), k=3, percent=90)
