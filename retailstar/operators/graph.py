@@ -1,10 +1,12 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by alternating large-star and small-star steps.
 
-Each round every vertex takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which halves
-path lengths. Rounds are joins and partial aggregations; the label table is
-checkpointed every round to keep the lineage short and survive lost
-executors. The loop stops when no label changed, a single count per round.
+Each step replaces edges by edges to a smaller vertex without changing which
+vertices are connected: a large star moves a vertex's larger neighbours to the
+smallest one around it, a small star does so for the smaller ones. Even long
+chains shrink to stars in a few rounds. Every step is a map-side combined
+minimum and a join that adaptive execution can split, so a vertex with very
+many edges never lands in one task. The edges are checkpointed every round to
+keep the lineage short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -27,30 +29,39 @@ def star_edges(memberships: DataFrame, item: str = "item", member: str = "member
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return both.where("dst > src").join(lowest, "src").select(
+        F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = edges.join(lowest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(lowest.withColumnRenamed("low", "dst")).distinct()
+
+
+def component_edges(edges: DataFrame) -> DataFrame:
+    """Link every vertex of ``edges`` but the smallest of its component to that one: ``src, dst``."""
+    ordered = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    state = None
+    while True:
+        ordered = _small_star(_large_star(ordered)).checkpoint()
+        # Equal edges have equal counts and hash sums.
+        now = ordered.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state:
+            return ordered
+        state = now
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst``
     (undirected). Returns ``id, component``.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = vertices.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src", "inner").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+    roots = component_edges(edges).select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return vertices.select("id").distinct().join(roots, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
