@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.rows import id_and_text, restore_id
@@ -85,7 +85,8 @@ def _exploded(rows: DataFrame) -> DataFrame:
 
 def scan(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Per document: id, ``n_words``, ``n_hit`` (words inside shared windows) and sorted ``items`` (ids as text)."""
+    """Per document: id, ``n_words``, ``n_hit`` (words inside shared windows), sorted ``items`` (ids as text)
+    and ``text_key`` (MD5 of the text)."""
     items = id_and_text(benchmark, item_col, item_text_col).where("_id IS NOT NULL").withColumn("_key", F.lit(""))
     sizes = _run(items, lambda words, n: [()] * (len(words.offsets) - 1), [WINDOW])
     # At most WINDOW different lengths.
@@ -115,6 +116,18 @@ def scan(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col
     )
     found = hits.groupBy("_key").agg(F.array_sort(F.collect_set("item")).alias("items"))
     out = printed.select("_id", "_key", "n_words").join(covered.join(found, "_key"), "_key", "left").select(
-        "_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        "_id", F.col("_key").alias("text_key"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     return restore_id(out, docs, id_col)
+
+
+def contaminated() -> Column:
+    """Whether benchmark passages make up a twentieth or more of a scanned document's words."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that are not contaminated."""
+    gone = scan(docs, benchmark, id_col, text_col).where(contaminated()).select(
+        F.col("text_key").alias("_gone_key")).distinct()
+    return docs.join(gone, F.md5(text_col) == F.col("_gone_key"), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import credentials, decontamination, language_model, licences, packing, quality_rules, shards, shingle_join, toxicity
+from retailstar.llm import credentials, decontamination, language_model, licences, line_dedup, packing, quality_rules, shards, shingle_join, toxicity
 from retailstar.session import checkpoint_dir, ship_package
 
 SHARDS = 40
@@ -15,7 +15,8 @@ END_ID = 1
 TOXIC_FROM = 0.3
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, in a session that is ready for the Python steps and written intermediate results."""
     checkpoint_dir(spark)
     ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -28,7 +29,7 @@ def _remainder(divisor: int) -> Column:
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict on every document."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     base = quality_rules.fails(quality_rules.BASE_POLICY)
     return quality_rules.ledger(quality_rules.measure(docs)).select(
         "doc_id", *quality_rules.MEASURES, "failed_rules", base.alias("base_failed"),
@@ -37,20 +38,20 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, by digest of canonical text."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return licences.scan(docs, licences.digests(spark))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and place in it; shards differ by at most one document."""
-    placed = shards.place(_table(spark, data_dir, "documents"), SHARDS)
+    placed = shards.place(read_table(spark, data_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into training sequences."""
-    return pack_documents(_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents"))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic spans of every document; one document in four is held out of training."""
-    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = toxicity.fit(docs, labels.where(_remainder(4) != 2))
     return toxicity.score(docs, model).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
@@ -74,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, and how many of each strong kind."""
-    found = credentials.scan(_table(spark, data_dir, "documents"))
+    found = credentials.scan(read_table(spark, data_dir, "documents"))
 
     def of(*names: str) -> Column:
         numbers = [i for i, k in enumerate(credentials.KINDS) if k.name in names]
@@ -87,22 +88,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
-    found = decontamination.scan(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    found = decontamination.scan(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
-
-
-def contaminated() -> Column:
-    """Whether benchmark passages make up a twentieth or more of a document's words."""
-    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of every document, by a model that one document in seven is held out of."""
-    return language_model.score(_table(spark, data_dir, "documents"), _remainder(7) == 2)
+    return language_model.score(read_table(spark, data_dir, "documents"), _remainder(7) == 2)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their runs of three words."""
-    return shingle_join.near_groups(_table(spark, data_dir, "documents"), k=3, percent=90)
+    return shingle_join.near_groups(read_table(spark, data_dir, "documents"), k=3, percent=90).drop("text_key")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -262,7 +262,8 @@ def _groups(cluster: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """Per row: id, ``n_shingles`` and ``component_id``, the smallest id that links of similar texts lead to.
+    """Per row: id, ``n_shingles``, ``component_id`` (the smallest id that links of similar texts lead to)
+    and ``text_key`` (hash of the text).
 
     Two texts are linked when they share at least ``percent`` of all their distinct runs of ``k`` words.
     """
@@ -286,9 +287,19 @@ def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
         sets, "set_id long, cluster long, hashes binary")
     groups = members.groupBy("cluster").applyInPandas(lambda c: _groups(c, percent), "set_id long, group long")
 
-    named = described.select(F.col("_id").cast(docs.schema[id_col].dataType).alias("_id"), "set_id", "size").join(
+    named = described.select(F.col("_id").cast(docs.schema[id_col].dataType).alias("_id"), "set_id", "size", "text_key").join(
         groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
     lowest = named.where("size > 0").groupBy("group").agg(F.min("_id").alias("lowest"))
     return named.join(lowest, "group", "left").select(
         F.col("_id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("_id")).alias("component_id"))
+        F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("_id")).alias("component_id"), "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One document of each group stays, the one with the smallest id. Rows without an id stay."""
+    groups = near_groups(docs, k, percent, id_col, text_col)
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(
+        F.col(id_col).alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    same = (F.col(id_col) == F.col("_gone_id")) & (F.xxhash64(text_col) == F.col("_gone_key"))
+    return docs.join(gone, same, "left_anti")

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -242,3 +243,15 @@ def score(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col:
 
     schema = "_id string, score double, spans array<struct<start:int,end:int,probability:double>>"
     return restore_id(id_and_text(docs, id_col, text_col).mapInPandas(run, schema), docs, id_col)
+
+
+def drop_toxic(docs: DataFrame, model: ChainModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows that score below ``least``, with all their columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            kept = [score_texts(model, texts[lo:hi])["score"].to_numpy() < least for lo, hi in chunks(texts)]
+            if kept:
+                yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return docs.mapInArrow(run, docs.schema)
