@@ -30,37 +30,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.rows import id_and_text
-from retailstar.llm.words import SPACED, chunks, find_words, grams, mix
+from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
 
 CELLS = 64
 FAN = 32
-# N-grams that make up at least 1 / COMMON of all are ordered last: there are at most COMMON.
-COMMON = 1_000_000
+# Frequencies are known for n-grams and words that make up at least this part of all: there are no
+# more of them than its inverse.
+COMMON_SHINGLE, COMMON_WORD = 1e-6, 1e-5
 # Meetings up to this size are compared pair by pair in one array step.
 SMALL = 8
 
 
-def shingle_sets(texts: Sequence[str | None], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct hashes of each text's runs of ``k`` words, and where each text's begin (plus the total).
+class Frequencies:
+    """Counts of common hashes; others count 0."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.counts = hashes[order], counts[order]
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.counts[at], 0)
+
+
+def _words(texts: Sequence[str | None]) -> Words:
+    return find_words(texts, SPACED, fold_case=True)
+
+
+def shingle_sets(words: Words, k: int, common: Frequencies | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``k`` words, where each text's begin (plus the total), and
+    how common the words of each run are (the rounded logarithms of their counts, added up).
 
     A text with fewer words has its whole sequence as the only one.
     """
-    words = find_words(texts, SPACED, fold_case=True)
     n_words, text_of = np.diff(words.offsets), words.text_index()
+    weight = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    if common is not None:
+        np.cumsum(np.rint(4 * np.log2(common.of(words.hashes) + 1.0)).astype(np.int64), out=weight[1:])
     hashes, first = grams(words, k)
-    parts, owners = [hashes], [text_of[first]]
+    parts, at, sizes = [hashes], [first], [np.full(len(first), k)]
     for size in range(1, k):
         hashes, first = grams(words, size)
         own = n_words[text_of[first]] == size
         parts.append(hashes[own])
-        owners.append(text_of[first[own]])
-    hashes, owner = np.concatenate(parts), np.concatenate(owners)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+        at.append(first[own])
+        sizes.append(np.full(len(at[-1]), size))
+    hashes, first, size = np.concatenate(parts), np.concatenate(at), np.concatenate(sizes)
+    order = np.lexsort((hashes, text_of[first]))
+    hashes, first, size = hashes[order], first[order], size[order]
+    owner = text_of[first]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
+    weights = weight[first + size] - weight[first]
+    return hashes[new], np.searchsorted(owner[new], np.arange(len(n_words) + 1)), weights[new]
 
 
 def _shift(sizes: np.ndarray) -> np.ndarray:
@@ -155,26 +180,31 @@ def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.nd
     return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
 
 
-def _common(rows: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and counts of the n-grams with a share of at least 1 / COMMON of all."""
+def _frequencies(rows: DataFrame, k: int) -> tuple[Frequencies, Frequencies]:
+    """Counts of the common n-grams (in how many texts) and of the common words."""
+    shares = {0: COMMON_SHINGLE, 1: COMMON_WORD}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["_text"].tolist()
-            hashes = np.concatenate([np.zeros(0, np.uint64)] + [
-                shingle_sets(texts[lo:hi], k)[0] for lo, hi in chunks(texts)])
-            names, n = np.unique(hashes, return_counts=True)
-            # What has this share of all has it in at least one batch.
-            often = n * COMMON >= len(hashes)
-            out = pd.DataFrame({"hash": names[often].view(np.int64), "n": n[often], "total": 0})
-            yield pd.concat([out, pd.DataFrame({"hash": [0], "n": [0], "total": [len(hashes)]})])
-
-    counted = rows.select("_text").mapInPandas(run, "hash long, n long, total long").groupBy("hash").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
-    total = counted.agg(F.sum("total")).first()[0] or 0
-    common = counted.where((F.col("n") * COMMON >= total) & (F.col("n") > 1)).select("hash", "n").toPandas()
-    hashes, n = common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    return hashes[order], n[order]
+            found = [_words(texts[lo:hi]) for lo, hi in chunks(texts)]
+            for kind, parts in ((0, [shingle_sets(w, k)[0] for w in found]), (1, [w.hashes for w in found])):
+                hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
+                names, n = np.unique(hashes, return_counts=True)
+                # What has this share of all has it in at least one batch; single finds say little.
+                often = (n > 1) & (n >= shares[kind] * len(hashes))
+                yield pd.DataFrame({"kind": kind, "hash": np.append(names[often].view(np.int64), 0),
+                                    "n": np.append(n[often], 0), "total": np.append(0 * n[often], len(hashes))})
+
+    counted = rows.select("_text").mapInPandas(run, "kind int, hash long, n long, total long").groupBy(
+        "kind", "hash").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
+    totals = {r["kind"]: r["total"] for r in counted.groupBy("kind").agg(F.sum("total").alias("total")).collect()}
+    out = []
+    for kind, share in shares.items():
+        least = max(share * totals.get(kind, 0), 1)
+        common = counted.where((F.col("kind") == kind) & (F.col("n") >= least)).select("hash", "n").toPandas()
+        out.append(Frequencies(common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)))
+    return out[0], out[1]
 
 
 def _described(rows: DataFrame, k: int, percent: int) -> DataFrame:
@@ -182,23 +212,19 @@ def _described(rows: DataFrame, k: int, percent: int) -> DataFrame:
 
     Rows that repeat a set of the same batch have no keys.
     """
-    common, frequency = _common(rows, k)
+    common, common_words = _frequencies(rows, k)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: set[int] = set()
             for lo, hi in chunks(batch["_text"]):
                 part = batch.iloc[lo:hi].reset_index(drop=True)
-                hashes, offsets = shingle_sets(part["_text"].tolist(), k)
+                hashes, offsets, weights = shingle_sets(_words(part["_text"].tolist()), k, common_words)
                 sizes = np.diff(offsets)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
                 set_id = mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                rank = np.zeros(len(hashes), dtype=np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                    rank = np.where(common[at] == hashes, frequency[at], 0)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                ordered = hashes[np.lexsort((hashes, rank, owner))].view(np.int64)
+                ordered = hashes[np.lexsort((hashes, weights, common.of(hashes), owner))].view(np.int64)
                 prefix = sizes - -(-percent * sizes // 100) + 1
                 keys = []
                 for i, own in enumerate(set_id.tolist()):
@@ -279,7 +305,7 @@ def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
         for batch in batches:
             for lo, hi in chunks(batch["_text"]):
                 part = batch.iloc[lo:hi].reset_index(drop=True)
-                hashes, offsets = shingle_sets(part["_text"].tolist(), k)
+                hashes, offsets, _ = shingle_sets(_words(part["_text"].tolist()), k)
                 yield part[["set_id", "cluster"]].assign(
                     hashes=[hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])
 
