@@ -42,8 +42,8 @@ COMMON = 4_000_000
 STEPS, STREAMS = 16, 64
 STRETCH, STRIDE = 64, 8
 ROUNDS = 2
-# Tokens that are scored together.
-GROUP = 1_000_000
+# Characters of text that a task works on at a time; a longer text is taken alone.
+PART = 1 << 22
 
 
 @dataclass
@@ -258,16 +258,9 @@ def score_texts(w: Weights, vocabulary: Vocabulary, texts: Sequence[str | None])
     inputs = np.empty_like(outputs)
     inputs[1:] = outputs[:-1]
     inputs[offsets[:-1]] = end_output
-    gained = np.zeros(len(tokens))
-    by_length = np.argsort(-lengths, kind="stable")
-    part = np.cumsum(lengths[by_length]) // GROUP
-    for group in np.split(by_length, np.flatnonzero(np.diff(part)) + 1):
-        at = np.concatenate([np.arange(offsets[i], offsets[i + 1]) for i in group])
-        own = np.concatenate([[0], np.cumsum(lengths[group])[:-1]])
-        states = run_states(w, inputs[at], own, lengths[group])
-        for lo in range(0, len(at), 100_000):
-            some = at[lo:lo + 100_000]
-            gained[some] = log_probabilities(w, states[lo:lo + 100_000], outputs[some]) / np.log(10)
+    states = run_states(w, inputs, offsets[:-1], lengths)
+    gained = np.concatenate([log_probabilities(w, states[lo:lo + 100_000], outputs[lo:lo + 100_000])
+                             for lo in range(0, len(tokens), 100_000)]) / np.log(10)
     known = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 1.0), 0.0)
     # Common words without an output of their own are rare to the model.
     gained += np.where(outputs == 0, known - np.log10(vocabulary.rare_total()), 0.0)
@@ -299,9 +292,11 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             trainer = Trainer(weights)
             for batch in batches:
-                outputs, _ = vocabulary.find(tokens_of(batch["_text"].tolist())[0])
-                stretch = np.arange(len(outputs)) // STRETCH
-                trainer.learn(outputs[stretch % STRIDE == turn], end)
+                texts = batch["_text"].tolist()
+                for lo, hi in chunks(texts, PART):
+                    outputs, _ = vocabulary.find(tokens_of(texts[lo:hi])[0])
+                    stretch = np.arange(len(outputs)) // STRETCH
+                    trainer.learn(outputs[stretch % STRIDE == turn], end)
             if trainer.seen:
                 yield pd.DataFrame({"values": [flatten(trainer.weights)], "seen": [float(trainer.seen)]})
 
@@ -332,14 +327,19 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums, rest = score_texts(weights, vocabulary, batch["_text"].tolist())
-            row = batch["_row"].to_numpy()
-            # One line for the document itself; its word is only there to spread these lines.
-            own = batch[["_row", "_id", "held_out"]].assign(word=row, n=0)
-            yield pd.concat([own, sums.set_index(own.index)], axis=1)
-            if len(rest):
-                lines = pd.DataFrame({"_row": row[rest["text"]], "word": rest["word"], "n": rest["n"]})
-                yield lines.reindex(columns=[*own.columns, *sums.columns]).astype({"_id": object, "held_out": object})
+            # Texts of like length together, so that few steps run for only some of them.
+            batch = batch.iloc[np.argsort(-batch["_text"].str.len().fillna(0).to_numpy(), kind="stable")]
+            for lo, hi in chunks(batch["_text"].tolist(), PART):
+                part = batch.iloc[lo:hi].reset_index(drop=True)
+                sums, rest = score_texts(weights, vocabulary, part["_text"].tolist())
+                row = part["_row"].to_numpy()
+                # One line for the document itself; its word is only there to spread these lines.
+                own = part[["_row", "_id", "held_out"]].assign(word=row, n=0)
+                yield pd.concat([own, sums], axis=1)
+                if len(rest):
+                    lines = pd.DataFrame({"_row": row[rest["text"]], "word": rest["word"], "n": rest["n"]})
+                    yield lines.reindex(columns=[*own.columns, *sums.columns]).astype(
+                        {"_id": object, "held_out": object})
 
     schema = ("_row long, _id string, held_out boolean, word long, n long, n_tokens long, n_common long, "
               "common_log double, model_log double")
