@@ -88,6 +88,16 @@ def parse_decimal(c: Column | str, type_: str = "decimal(18,4)") -> Column:
     return c.try_cast(type_)
 
 
+# Plain or scientific notation, as a decimal cast reads it.
+NUMBER_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
+
+
+def parse_number(c: Column | str) -> Column:
+    """The value of a number of any size or precision, to test its sign; NULL if the text is no number."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+
+
 def parse_integer(c: Column | str, type_: str = "bigint") -> Column:
     """Integer value of the text; a zero fraction (``12.0``) is allowed.
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two: small counts are near exact, and large
+# ones have a relative standard deviation of under 1%.
+DISTINCT_SKETCH = 14
 # Accuracy of the quantile sketch: rank error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_active_customers(fact_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_customers(fact_events: DataFrame, sketch: int = DISTINCT_SKETCH) -> DataFrame:
     """Estimated distinct customers with events per day (sketch per day)."""
     return fact_events.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("active_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch)).cast("bigint").alias("active_customers"))
 
 
 def approx_order_total_quantiles(fact_orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

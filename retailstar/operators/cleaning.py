@@ -19,6 +19,7 @@ from retailstar.functions.parse import (
     parse_bool_truthy,
     parse_decimal,
     parse_integer,
+    parse_number,
     parse_timestamp,
     parse_timestamp_mixed,
 )
@@ -72,6 +73,11 @@ def _timestamp(c, fmt: str | None):
     return parse_timestamp(c, fmt) if fmt else parse_timestamp_mixed(c)
 
 
+def _key(column: str):
+    # Ids that differ only in spelling (12 and 12.0) are one id; other text stands for itself.
+    return F.coalesce(parse_integer(F.col(column)).cast("string"), F.col(column))
+
+
 def customers_spec(nulls_equal: bool = True, date_format: str | None = CUSTOMER_DATE_FORMAT) -> CleaningSpec:
     """Customers: normalise text, require an id, keep the first per email."""
     c = F.col
@@ -108,11 +114,12 @@ def orders_spec() -> CleaningSpec:
         raw_columns=RAW_COLUMNS["orders"],
         null_tokens=False,
         derive={
+            "order_key": _key("order_id"),
             "order_id": parse_integer(c("order_id")),
             "customer_id": parse_integer(c("customer_id")),
             "product_id": parse_integer(c("product_id")),
             "quantity": parse_integer(c("quantity"), "int"),
-            "quantity_value": parse_decimal(c("quantity"), "decimal(38,10)"),
+            "quantity_value": parse_number(c("quantity")),
             "unit_price": parse_decimal(c("unit_price")),
             "currency": c("currency"),
             "status": c("status"),
@@ -125,7 +132,7 @@ def orders_spec() -> CleaningSpec:
                  _text(REASON_BAD_QUANTITY, c("quantity"))),
             Rule("missing_quantity", c("v_quantity_value").isNull()),
         ],
-        dedup=Dedup(key="order_id"),
+        dedup=Dedup(key="v_order_key"),
         output=("order_id", "customer_id", "product_id", "quantity", "unit_price", "currency",
                 "status", "order_timestamp"),
         typed=(("order_id", "order_id"), ("customer_id", "customer_id"),
@@ -152,20 +159,22 @@ def products_spec(boolean_mode: str = "truthy") -> CleaningSpec:
         id_column="product_id",
         raw_columns=RAW_COLUMNS["products"],
         derive={
+            "product_key": _key("product_id"),
             "product_id": parse_integer(c("product_id")),
             "product_name": strip_text(c("product_name")),
             "category": strip_text(c("category")),
             "price": parse_decimal(c("price")),
+            "price_value": parse_number(c("price")),
             "currency": c("currency"),
             "is_active": active,
         },
         rules=[
-            Rule("non_positive_price", c("v_price") <= 0, _text(REASON_BAD_PRICE, c("price"))),
-            Rule("missing_price", c("v_price").isNull()),
+            Rule("non_positive_price", c("v_price_value") <= 0, _text(REASON_BAD_PRICE, c("price"))),
+            Rule("missing_price", c("v_price_value").isNull()),
         ],
-        dedup=Dedup(key="product_id", reason=F.lit(REASON_DUPLICATE_PRODUCT)),
+        dedup=Dedup(key="v_product_key", reason=F.lit(REASON_DUPLICATE_PRODUCT)),
         output=("product_id", "product_name", "category", "price", "currency", "is_active"),
-        typed=(("product_id", "product_id"),),
+        typed=(("product_id", "product_id"), ("price", "price")),
     )
 
 
@@ -177,22 +186,24 @@ def payments_spec(time_format: str | None = PAYMENT_TIME_FORMAT) -> CleaningSpec
         id_column="payment_id",
         raw_columns=RAW_COLUMNS["payments"],
         derive={
+            "payment_key": _key("payment_id"),
             "payment_id": parse_integer(c("payment_id")),
             "order_id": parse_integer(c("order_id")),
             "amount": parse_decimal(c("amount")),
+            "amount_value": parse_number(c("amount")),
             "currency": c("currency"),
             "payment_method": F.coalesce(c("payment_method"), F.lit("unknown")),
             "payment_timestamp": _timestamp(c("payment_timestamp"), time_format),
         },
         rules=[
-            Rule("invalid_amount", c("v_amount").isNull(), F.lit(REASON_BAD_AMOUNT)),
-            Rule("non_positive_amount", c("v_amount") <= 0,
+            Rule("invalid_amount", c("v_amount_value").isNull(), F.lit(REASON_BAD_AMOUNT)),
+            Rule("non_positive_amount", c("v_amount_value") <= 0,
                  _text(REASON_NON_POSITIVE_AMOUNT, c("amount"))),
         ],
-        dedup=Dedup(key="payment_id"),
+        dedup=Dedup(key="v_payment_key"),
         output=("payment_id", "order_id", "amount", "currency", "payment_method",
                 "payment_timestamp"),
-        typed=(("payment_id", "payment_id"), ("order_id", "order_id")),
+        typed=(("payment_id", "payment_id"), ("order_id", "order_id"), ("amount", "amount")),
     )
 
 

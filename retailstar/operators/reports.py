@@ -60,7 +60,7 @@ def daily_revenue(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
 def popular_products(fact_orders: DataFrame, dim_products: DataFrame, k: int = 10) -> DataFrame:
     """Products ordered most often, with order count and rounded revenue."""
     per = fact_orders.groupBy("product_id").agg(
-        F.count("order_id").alias("order_count"), _money_sum().alias("_sum"))
+        F.count(F.lit(1)).alias("order_count"), _money_sum().alias("_sum"))
     joined = per.join(dim_products.select("product_id", "product_name", "category"), "product_id")
     return (
         joined.select(
@@ -83,7 +83,7 @@ def top_buyers(dim_customers: DataFrame, fact_orders: DataFrame, fact_events: Da
     from per-customer counts, never by building the join. Without
     ``fanout`` it is the number of orders.
     """
-    orders = fact_orders.groupBy("customer_id").agg(F.count("order_id").alias("_orders"))
+    orders = fact_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
     events = fact_events.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_events"), F.max("date_id").alias("last_activity"))
     base = dim_customers.select("customer_id", "full_name").join(orders, "customer_id", "inner")

@@ -203,9 +203,19 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 class KeyViolationError(RuntimeError):
-    """Raised when the warehouse tables fail the key check; nothing was replaced."""
+    """Raised when the warehouse tables fail the key check; nothing was replaced.
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        shown = ", ".join(f"{r.table_name}.{r.problem}={r.key_value}({r.rows})" for r in violations[:10])
-        super().__init__(f"{len(violations)} key violation(s): {shown}")
+    ``total`` counts all violations; ``violations`` holds the first few of them.
+    """
+
+    def __init__(self, violations: list, total: int, path: str | None = None):
+        self.violations, self.total = violations, total
+        shown = ", ".join(f"{r.table_name}.{r.problem}={r.key_value}({r.rows})" for r in violations)
+        super().__init__(f"{total} key violation(s)" + (f", listed in {path}" if path else "") + f": {shown}")
+
+
+def require_valid_keys(violations: DataFrame, path: str | None = None) -> None:
+    """Raise :class:`KeyViolationError` if there is any violation."""
+    total = violations.count()
+    if total:
+        raise KeyViolationError(violations.orderBy("table_name", "problem", "key_value").take(10), total, path)

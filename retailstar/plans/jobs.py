@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning, reports, warehouse
-from retailstar.operators.rules import clean_records, tag_records
+from retailstar.operators.rules import clean_records, kept_rows, tag_records
+from retailstar.session import checkpoint_dir, scratch_path
+from retailstar.sinks.files import write_reject_csv, write_table
 from retailstar.sources.tables import read_source, read_sources
 
 ORDER = "rec_no"
@@ -61,50 +63,86 @@ def _clean(spark: SparkSession, data_dir: str, source: str, specs) -> DataFrame:
 
 # Cleaning ---------------------------------------------------------------
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean_and_log(spark: SparkSession, data_dir: str, spec: cleaning.CleaningSpec, log_dir: str | None) -> DataFrame:
+    """Tag a source's records once, write its reject log from them, and return the kept ones."""
+    tagged = stored_tags(spark, {spec.source: read_source(spark, data_dir, spec.source)}, {spec.source: spec})
+    _write_log(spark, cleaning.reject_log(tagged, {spec.source: spec}), log_dir, spec.source)
+    return kept_rows(tagged[spec.source], spec)
+
+
+def stored_tags(spark: SparkSession, raw: dict[str, DataFrame], specs: dict[str, cleaning.CleaningSpec],
+                passthrough: dict[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
+    """Tagged records of each source, written to a new shared folder and read back."""
+    out = {}
+    for name, df in cleaning.tag_all(raw, specs, ORDER, passthrough).items():
+        path = scratch_path(spark, f"tagged-{name}")
+        write_table(df, path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def _write_log(spark: SparkSession, rejects: DataFrame, log_dir: str | None, name: str) -> None:
+    write_reject_csv(rejects, log_dir or reject_log_path(spark, name))
+
+
+def reject_log_path(spark: SparkSession, name: str) -> str:
+    """Where a job leaves its reject log unless told otherwise; each run replaces the one before."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/reject_log/{name}"
+
+
+def clean_customers(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean customers: first customer per normalised email (NULL emails as one)."""
-    return cleaning.clean_customers(read_source(spark, data_dir, "customers"))
+    return _clean_and_log(spark, data_dir, cleaning.customers_spec(), log_dir)
 
 
-def clean_customers_nulls_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers_nulls_distinct(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean customers, keeping every customer without an email."""
-    return cleaning.clean_customers(read_source(spark, data_dir, "customers"), nulls_equal=False)
+    return _clean_and_log(spark, data_dir, cleaning.customers_spec(nulls_equal=False), log_dir)
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean orders."""
-    return cleaning.clean_orders(read_source(spark, data_dir, "orders"))
+    return _clean_and_log(spark, data_dir, cleaning.orders_spec(), log_dir)
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean products, reading is_active by truthiness."""
-    return cleaning.clean_products(read_source(spark, data_dir, "products"))
+    return _clean_and_log(spark, data_dir, cleaning.products_spec(), log_dir)
 
 
-def clean_products_locale(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products_locale(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean products, reading is_active as a localised boolean."""
-    return cleaning.clean_products(read_source(spark, data_dir, "products"), boolean_mode="locale")
+    return _clean_and_log(spark, data_dir, cleaning.products_spec("locale"), log_dir)
 
 
-def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_payments(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean payments."""
-    return cleaning.clean_payments(read_source(spark, data_dir, "payments"))
+    return _clean_and_log(spark, data_dir, cleaning.payments_spec(), log_dir)
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Clean events."""
-    return cleaning.clean_events(read_source(spark, data_dir, "events"))
+    return _clean_and_log(spark, data_dir, cleaning.events_spec(), log_dir)
 
 
-def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected record of the five cleaners, logged and silent."""
+def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = cleaning.default_specs()
     return cleaning.reject_log(tagged_sources(spark, data_dir, specs), specs)
 
 
+def reject_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Every rejected record of the five cleaners, logged and silent; the logged ones also go to the CSV log."""
+    specs = cleaning.default_specs()
+    path = scratch_path(spark, "rejects")
+    write_table(cleaning.reject_log(tagged_sources(spark, data_dir, specs), specs), path)
+    stored = spark.read.parquet(path)
+    _write_log(spark, stored, log_dir, "all")
+    return stored
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected records per source and rule."""
-    return reject_log(spark, data_dir).groupBy("source", "reason_code", "logged").agg(
+    return _rejects(spark, data_dir).groupBy("source", "reason_code", "logged").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
@@ -343,7 +381,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("arrived_at"))
     return ev.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
-        F.count(F.when(delay > 86400, 1)).cast("bigint").alias("late_records"),
+        F.count(F.when(F.col("arrived_at") > F.col("ts") + F.expr("INTERVAL 86400 SECONDS"), 1)).cast("bigint").alias("late_records"),
         F.max(delay).cast("bigint").alias("max_delay_seconds"),
     )
 
@@ -378,7 +416,6 @@ def upsert_orders_by_file(spark: SparkSession, data_dir: str, out_dir: str | Non
     import os
 
     from retailstar.plans.upsert import upsert_orders_by_file as merge
-    from retailstar.session import scratch_path
 
     out_dir = out_dir or scratch_path(spark, "orders-upsert")
     return merge(spark, read_source(spark, data_dir, "orders"), os.path.join(out_dir, "fact_orders"),
@@ -390,7 +427,6 @@ def upsert_customers_by_file(spark: SparkSession, data_dir: str, out_dir: str |
     import os
 
     from retailstar.plans.upsert import upsert_customers_by_file as merge
-    from retailstar.session import scratch_path
 
     out_dir = out_dir or scratch_path(spark, "customers-upsert")
     return merge(spark, read_source(spark, data_dir, "customers"), os.path.join(out_dir, "dim_customers"),
@@ -453,7 +489,10 @@ def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = N
         url = f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex[:8]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     properties = properties or {}
-    tables = warehouse_tables(spark, data_dir)
+    checked = warehouse_tables(spark, data_dir, keep_internal=True)
+    # A bad key must not leave emptied tables behind.
+    warehouse.require_valid_keys(warehouse.key_violations(checked))
+    tables = {name: warehouse.conform(df, name) for name, df in checked.items()}
     if own_database:
         jdbc.create_tables(spark, url, properties)
     jdbc.load_tables(tables, url, properties)
@@ -472,7 +511,7 @@ def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = N
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged rejects per source and reason text, so recurring bad values stand out."""
-    return reject_log(spark, data_dir).where(F.col("logged")).groupBy("source", "reason_code", "reason").agg(
+    return _rejects(spark, data_dir).where(F.col("logged")).groupBy("source", "reason_code", "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

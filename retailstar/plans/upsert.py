@@ -33,6 +33,14 @@ def file_names(records: DataFrame) -> list[str]:
     return [r[0] for r in records.select(FILE_COL).distinct().orderBy(FILE_COL).collect()]
 
 
+def _as_duplicates(known: DataFrame, spec: CleaningSpec, key: str) -> DataFrame:
+    """Kept records whose key an earlier file holds, tagged like duplicates within a file."""
+    dedup = spec.dedup
+    reason = dedup.reason if dedup.reason is not None else F.lit(None).cast("string")
+    return known.withColumn(f"v_{key}", F.col(key)).withColumns({
+        "reason_code": F.lit(dedup.code), "reason": reason, "logged": F.lit(dedup.logged)})
+
+
 def _merge_files(spark: SparkSession, records: DataFrame, table_dir: str, rejects_dir: str,
                  spec: CleaningSpec, key: str, to_rows) -> None:
     for name in file_names(records):
@@ -42,14 +50,16 @@ def _merge_files(spark: SparkSession, records: DataFrame, table_dir: str, reject
         tagged = tag_records(records.where(F.col(FILE_COL) == name), spec, "rec_no").persist()
         try:
             kept = tagged.where(F.col("reason_code").isNull())
-            new = kept
+            new, rejects = kept, rejected_rows(tagged, spec)
             if _fs_exists(spark, table_dir):
                 merged = spark.read.parquet(table_dir).where(F.col(FILE_COL) < name).select(
                     F.col(key).alias("_merged_key")).distinct()
                 new = kept.join(merged, kept[key].eqNullSafe(merged["_merged_key"]), "left_anti")
+                known = kept.join(merged, kept[key].eqNullSafe(merged["_merged_key"]), "left_semi")
+                rejects = rejects.unionByName(rejected_rows(_as_duplicates(known, spec, key), spec))
+            # The table part completes the file, so its rejects come first.
+            rejects.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"{FILE_COL}={name}"))
             to_rows(new).write.mode("overwrite").parquet(target)
-            rejected_rows(tagged, spec).write.mode("overwrite").parquet(
-                os.path.join(rejects_dir, f"{FILE_COL}={name}"))
         finally:
             tagged.unpersist()
 

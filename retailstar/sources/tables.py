@@ -37,42 +37,9 @@ def source_schema(source: str) -> T.StructType:
     return T.StructType(fields)
 
 
-# Inputs below this size, stored in fewer files than there are cores, are
-# spread over all cores after the scan (see :func:`spread_small`).
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def _total_bytes(spark: SparkSession, paths: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread a small input that few files hold over all cores.
-
-    A small table written as one file is read by one task, and all per-row
-    parsing after the scan would run in that task. The decision uses only
-    file metadata (no Spark job): inputs with at least as many files as
-    cores, or larger than ``SMALL_INPUT_BYTES``, are left alone, so no
-    shuffle is ever added to a large scan. Record order lives in columns,
-    so redistributing rows changes no result.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= cores or _total_bytes(spark, files) > SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (``<data_dir>/<name>.parquet``), spread when small."""
-    return spread_small(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """Read table ``name`` (``<data_dir>/<name>.parquet``)."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -81,7 +48,7 @@ def read_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     The schema is declared, so no footer is read to infer it.
     """
     path = f"{data_dir.rstrip('/')}/{SOURCE_TABLES[source]}.parquet"
-    return spread_small(spark.read.schema(source_schema(source)).parquet(path))
+    return spark.read.schema(source_schema(source)).parquet(path)
 
 
 def read_sources(spark: SparkSession, data_dir: str, sources=tuple(SOURCE_TABLES)) -> dict[str, DataFrame]:

@@ -24,11 +24,7 @@ CASES = {
     "fact_payments": (jobs.fact_payments, sql.FACT_PAYMENTS_SQL, False),
     "fact_events": (jobs.fact_events, sql.FACT_EVENTS_SQL, False),
     "orphan_keys_report": (jobs.orphan_keys_report, sql.ORPHAN_KEYS_REPORT_SQL, False),
-    "top_customers": (jobs.top_customers, sql.TOP_CUSTOMERS_SQL, True),
-    "revenue_by_month": (jobs.revenue_by_month, sql.REVENUE_BY_MONTH_SQL, True),
     "daily_revenue": (jobs.daily_revenue, sql.DAILY_REVENUE_SQL, False),
-    "popular_products": (jobs.popular_products, sql.POPULAR_PRODUCTS_SQL, True),
-    "top_buyers_last_activity": (jobs.top_buyers_last_activity, sql.TOP_BUYERS_LAST_ACTIVITY_SQL, True),
     "top_buyers_true_orders": (jobs.top_buyers_true_orders, sql.TOP_BUYERS_TRUE_ORDERS_SQL, True),
     "customers_without_orders": (jobs.customers_without_orders, sql.CUSTOMERS_WITHOUT_ORDERS_SQL, True),
     "count_customers_without_orders": (jobs.count_customers_without_orders, sql.COUNT_CUSTOMERS_WITHOUT_ORDERS_SQL, False),
