@@ -20,6 +20,7 @@ they are, and other columns are ignored.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -57,6 +58,15 @@ def tokenize(texts: Sequence[str | None]) -> Words:
     return find_words(texts, ALPHANUMERIC, fold_case=True, stem=STEM)
 
 
+def _without_texts(texts: Sequence[str | None]) -> Words:
+    """The words of many texts, found a part at a time; their places in the texts are left out."""
+    parts = [tokenize(texts[lo:hi])._replace(starts=None, ends=None, data=b"") for lo, hi in chunks(texts)]
+    none = np.zeros(0, np.uint64)
+    counts = np.concatenate([np.zeros(1, np.int64), *(np.diff(w.offsets) for w in parts)])
+    return Words(np.concatenate([none, *(w.hashes for w in parts)]), np.cumsum(counts), none, none, none, b"",
+                 np.concatenate([none, *(w.stems for w in parts)]))
+
+
 def _chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers as a matrix with one chain per row, and which cells hold a word."""
     n = np.diff(words.offsets)
@@ -70,7 +80,7 @@ def _chains(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _evidence(words: Words, cells: np.ndarray, real: np.ndarray) -> np.ndarray:
     """Weight indexes of each cell: shape chains x CHAIN x KINDS."""
     def bucket(hashes: np.ndarray) -> np.ndarray:
-        own = (hashes % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
+        own = (hashes % np.uint64(BUCKETS - 1)).astype(np.int32) + 1
         return np.where(real, own[np.minimum(cells, len(own) - 1)], 0)
 
     at, stem = bucket(words.hashes), bucket(words.stems)
@@ -81,24 +91,27 @@ def _evidence(words: Words, cells: np.ndarray, real: np.ndarray) -> np.ndarray:
 
 def _forward_backward(emission: np.ndarray, real: np.ndarray, transitions: np.ndarray):
     """Marginals of the toxic state, and expected transitions summed over all chains."""
-    chains, length = emission.shape
-    potential = np.ones((chains, length, 2))
-    potential[:, :, 1] = np.exp(np.clip(np.where(real, emission, -30.0), -30, 30))
-    step = np.exp(transitions)
-    alpha, beta = np.empty_like(potential), np.ones_like(potential)
-    alpha[:, 0] = potential[:, 0]
-    alpha[:, 0] /= alpha[:, 0].sum(1, keepdims=True)
-    for t in range(1, length):
-        alpha[:, t] = (alpha[:, t - 1] @ step) * potential[:, t]
-        alpha[:, t] /= alpha[:, t].sum(1, keepdims=True)
-    for t in range(length - 2, -1, -1):
-        beta[:, t] = (potential[:, t + 1] * beta[:, t + 1]) @ step.T
-        beta[:, t] /= beta[:, t].sum(1, keepdims=True)
+    # One row per word of the chains. Both passes keep the share of the toxic state; the clean one has the rest.
+    toxic = np.exp(np.clip(np.where(real, emission, -30.0), -30, 30)).T.copy()
+    used = real.T.copy()
+    (s00, s01), (s10, s11) = np.exp(transitions)
+    alpha, beta = np.empty_like(toxic), np.full_like(toxic, 0.5)
+    alpha[0] = toxic[0] / (1 + toxic[0])
+    for t in range(1, len(toxic)):
+        a1, a0 = alpha[t - 1], 1 - alpha[t - 1]
+        x1 = (a0 * s01 + a1 * s11) * toxic[t]
+        alpha[t] = x1 / (x1 + a0 * s00 + a1 * s10)
+    expected = np.zeros((2, 2))
+    for t in range(len(toxic) - 1, 0, -1):
+        after1, after0 = toxic[t] * beta[t], 1 - beta[t]
+        y1, y0 = s10 * after0 + s11 * after1, s00 * after0 + s01 * after1
+        beta[t - 1] = y1 / (y0 + y1)
+        a1, a0 = alpha[t - 1], 1 - alpha[t - 1]
+        share = used[t] / (a0 * y0 + a1 * y1)
+        expected += [[s00 * (share * a0) @ after0, s01 * (share * a0) @ after1],
+                     [s10 * (share * a1) @ after0, s11 * (share * a1) @ after1]]
     both = alpha * beta
-    marginal = both[:, :, 1] / both.sum(2)
-    pairs = alpha[:, :-1, :, None] * step * (potential * beta)[:, 1:, None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
-    return marginal, (pairs * real[:, 1:, None, None]).sum((0, 1))
+    return (both / (both + (1 - alpha) * (1 - beta))).T, expected
 
 
 def token_marginals(model: ChainModel, words: Words) -> np.ndarray:
@@ -141,7 +154,7 @@ def toxic_words(words: Words, toxic: np.ndarray, least: int = 5, ratio: float =
 def train(texts: Sequence[str | None], toxic: Sequence[bool], epochs: int = 25, rate: float = 1.0) -> ChainModel:
     """Fit the field to labelled documents by adaptive gradient steps, then calibrate document scores."""
     toxic = np.asarray(toxic, dtype=bool)
-    words = tokenize(texts)
+    words = _without_texts(texts)
     model = ChainModel(np.zeros(KINDS * BUCKETS), -4.0, np.zeros((2, 2)), np.zeros(3))
     if len(words.hashes):
         labels = toxic_words(words, toxic)
@@ -171,7 +184,13 @@ def train(texts: Sequence[str | None], toxic: Sequence[bool], epochs: int = 25,
             model.transitions += 0.2 * slope_t / np.sqrt(square_t)
             model.bias += 0.2 * slope_b / np.sqrt(square_b)
     model.weights = model.weights.astype(np.float32)
-    _calibrate(model, _summary(words, token_marginals(model, words)), toxic)
+    del words
+    summaries = []
+    for lo, hi in chunks(texts):
+        part = tokenize(texts[lo:hi])
+        summaries.append(_summary(part, token_marginals(model, part)))
+    if summaries:
+        _calibrate(model, np.concatenate(summaries), toxic)
     return model
 
 
@@ -208,7 +227,7 @@ def score_texts(model: ChainModel, texts: Sequence[str | None]) -> pd.DataFrame:
     return pd.DataFrame({"score": score, "spans": spans})
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> pd.DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> DataFrame:
     """At most ``size`` labelled texts, up to half of them toxic, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and a 0/1 column ``toxic``; ``docs`` has ``doc_id`` and ``text``.
@@ -217,18 +236,26 @@ def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOC
     named = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
     chosen = named.where("toxic = 1").orderBy(order, "doc_id").limit(size // 2).unionByName(
         named.where("toxic = 0").orderBy(order, "doc_id").limit(size // 2))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def fit(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> ChainModel:
-    """Train on a bounded sample of labelled documents; scores keep the labels' share of toxic documents."""
-    sample = training_sample(docs, labels, size)
-    model = train(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
+    """Train on a bounded sample of labelled documents; scores keep the labels' share of toxic documents.
+
+    Training runs in one task, so the driver only receives the model.
+    """
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    used = sample["toxic"].value_counts().to_dict()
-    if counts.get(1) and counts.get(0) and used.get(1) and used.get(0):
-        model.calibration[2] += float(np.log(counts[1] / counts[0]) - np.log(used[1] / used[0]))
-    return model
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches]).sort_values(["text", "toxic"])
+        toxic = sample["toxic"].to_numpy() == 1
+        model = train(sample["text"].tolist(), toxic)
+        if counts.get(1) and counts.get(0) and toxic.any() and not toxic.all():
+            model.calibration[2] += np.log(counts[1] / counts[0]) - np.log(toxic.sum() / (~toxic).sum())
+        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    fitted = training_sample(docs, labels, size).repartition(1).mapInPandas(run, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else train([], [])
 
 
 def score(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
