@@ -34,6 +34,8 @@ from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
 
 CELLS = 64
+# Cells of the points within a cluster: more of them tell large sets apart.
+FINE_CELLS = 1024
 FAN = 32
 # Frequencies are known for n-grams and words that make up at least this part of all: there are no
 # more of them than its inverse.
@@ -93,12 +95,12 @@ def _shift(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.ceil(np.log2(np.maximum(sizes, 1) / 8192)), 0).astype(np.int64)
 
 
-def points(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def points(hashes: np.ndarray, offsets: np.ndarray, cells: int = CELLS) -> np.ndarray:
     """Counts per cell of each set, one byte each."""
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    counts = np.bincount(owner * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), minlength=len(sizes) * CELLS)
-    return np.minimum(counts.reshape(-1, CELLS) >> _shift(sizes)[:, None], 255).astype(np.uint8)
+    counts = np.bincount(owner * cells + (hashes % np.uint64(cells)).astype(np.int64), minlength=len(sizes) * cells)
+    return np.minimum(counts.reshape(-1, cells) >> _shift(sizes)[:, None], 255).astype(np.uint8)
 
 
 def corners(stored: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -272,7 +274,7 @@ def _groups(cluster: pd.DataFrame, percent: int) -> pd.DataFrame:
     sets = [np.frombuffer(h, dtype=np.uint64) for h in cluster["hashes"]]
     sizes = cluster["size"].to_numpy(np.int64)
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    tree = CountTree(corners(points(np.concatenate(sets), offsets), sizes), sizes, percent)
+    tree = CountTree(corners(points(np.concatenate(sets), offsets, FINE_CELLS), sizes), sizes, percent)
 
     def similar(i: int, j: int) -> bool:
         shared = int((sets[i][np.minimum(np.searchsorted(sets[i], sets[j]), len(sets[i]) - 1)] == sets[j]).sum())
