@@ -11,6 +11,10 @@ one of their first few in any common order (prefix filter). The order puts
 n-grams that are common in the corpus last, so a passage that many documents
 share brings no crowd together.
 
+``CELLS`` counts tell large sets apart poorly, yet every n-gram that a text
+meets at carries them. So they only choose who may be similar; for large sets
+``FINE_CELLS`` counts, fetched for those alone, decide again.
+
 Each meeting passes on only as many links as connect what it can't rule out.
 The clusters formed by these links hold every true group whole; in each, the
 tree and the exact n-gram sets give the final groups. Texts with equal sets
@@ -34,8 +38,9 @@ from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
 
 CELLS = 64
-# Cells of the points within a cluster: more of them tell large sets apart.
 FINE_CELLS = 1024
+# Sets of more n-grams than this need the finer counts.
+LARGE = 512
 FAN = 32
 # Frequencies are known for n-grams and words that make up at least this part of all: there are no
 # more of them than its inverse.
@@ -126,14 +131,21 @@ class CountTree:
             self.levels.append(np.maximum.reduceat(self.levels[-1], at))
             self.smallest.append(np.minimum.reduceat(self.smallest[-1], at))
 
-    def before(self, i: int) -> np.ndarray:
-        """Earlier points (with smaller or equal sets) that may reach the similarity with point ``i``."""
+    def may_reach(self, i: int, j: int) -> bool:
+        """Whether two points may reach the similarity."""
+        shared = np.minimum(self.levels[0][i], self.levels[0][j]).sum()
+        return shared >= _least_shared(self.sizes[i], self.sizes[j], self.percent)
+
+    def before(self, i: int, group: np.ndarray) -> np.ndarray:
+        """Earlier points (with smaller or equal sets) of other groups that may reach the similarity with ``i``."""
         size, top = self.sizes[i], self.levels[0][i]
         first = np.searchsorted(self.sizes, -(-self.percent * size // 100))
         nodes = np.arange(len(self.levels[-1]))
         for level in range(len(self.levels) - 1, -1, -1):
             width = FAN ** level
             nodes = nodes[(nodes * width < i) & ((nodes + 1) * width > first)]
+            if not level:
+                nodes = nodes[group[nodes] != group[i]]
             shared = np.minimum(self.levels[level][nodes], top).sum(1)
             nodes = nodes[shared >= _least_shared(self.smallest[level][nodes], size, self.percent)]
             if level:
@@ -147,39 +159,66 @@ def link(tree: CountTree, similar: Callable[[int, int], bool]) -> list[tuple[int
     group = np.arange(len(tree.sizes))
     members = {i: [i] for i in range(len(group))}
     links = []
+
+    def join(i: int, j: int) -> None:
+        links.append((i, j))
+        small, large = sorted((int(group[i]), int(group[j])), key=lambda g: len(members[g]))
+        group[members[small]] = large
+        members[large] += members.pop(small)
+
     for i in range(1, len(group)):
-        left = tree.before(i)
-        left = left[group[left] != group[i]][::-1]
+        # Among copies the neighbour is one as a rule, and its whole group needs no search then.
+        if tree.may_reach(i, i - 1) and similar(i, i - 1):
+            join(i, i - 1)
+        left = tree.before(i, group)[::-1]
         while len(left):
             j = int(left[0])
             if similar(i, j):
-                links.append((i, j))
-                small, large = sorted((int(group[i]), int(group[j])), key=lambda g: len(members[g]))
-                group[members[small]] = large
-                members[large] += members.pop(small)
-                left = left[group[left] != large]
+                join(i, j)
+                left = left[group[left] != group[i]]
             else:
                 left = left[1:]
     return links
 
 
-def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.ndarray, percent: int) -> np.ndarray:
-    """Links between sets that meet at a key and can't be ruled out; rows are sorted by key, then size."""
+def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.ndarray, percent: int,
+              fine: bool) -> np.ndarray:
+    """Links between sets that meet at a key and can't be ruled out; rows are sorted by key, then size.
+
+    A link is ``(0, a, b)``. Unless the counts are ``fine``, large sets of a larger meeting that may have links are
+    returned as ``(key, a, a)``.
+    """
     starts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
     counts = np.diff(starts, append=len(key))
     small = np.repeat(counts <= SMALL, counts)
-    found = []
+    found = [np.zeros((0, 3), dtype=np.int64)]
     for step in range(1, SMALL):
         a = np.flatnonzero(small[step:] & (key[step:] == key[:-step]))
         b = a + step
         shared = np.minimum(tops[a], tops[b]).sum(1)
         fits = (shared >= _least_shared(sizes[a], sizes[b], percent)) & (100 * sizes[a] >= percent * sizes[b])
-        found.append(np.stack([owner[a[fits]], owner[b[fits]]], axis=1))
-    for at, n in zip(starts[counts > SMALL], counts[counts > SMALL]):
-        tree = CountTree(tops[at:at + n], sizes[at:at + n], percent)
-        found.append(owner[at + np.array(link(tree, lambda i, j: True), dtype=np.int64).reshape(-1, 2)])
-    pairs = np.concatenate(found)
-    return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        found.append(np.stack([0 * a[fits], owner[a[fits]], owner[b[fits]]], axis=1))
+
+    def linked(lo: int, hi: int) -> np.ndarray:
+        tree = CountTree(tops[lo:hi], sizes[lo:hi], percent)
+        return owner[lo + np.array(link(tree, lambda i, j: True), dtype=np.int64).reshape(-1, 2)]
+
+    for lo, hi in zip(starts[counts > SMALL], (starts + counts)[counts > SMALL]):
+        # Every pair that may be similar lies in one of the two parts.
+        few = hi if fine else lo + np.searchsorted(sizes[lo:hi], LARGE, side="right")
+        many = hi if fine else lo + np.searchsorted(_large(sizes[lo:hi], percent), True)
+        if few - lo > 1:
+            found.append(np.insert(linked(lo, few), 0, 0, axis=1))
+        if few < hi and hi - many > 1:
+            again = np.unique(linked(many, hi))
+            found.append(np.stack([np.full(len(again), key[lo]), again, again], axis=1))
+    links = np.concatenate(found)
+    return np.unique(links[(links[:, 1] != links[:, 2]) | (links[:, 0] != 0)], axis=0)
+
+
+def _large(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Sets that may be similar to one of more than ``LARGE`` n-grams."""
+    return 100 * sizes > percent * LARGE
 
 
 def _frequencies(rows: DataFrame, k: int) -> tuple[Frequencies, Frequencies]:
@@ -210,7 +249,8 @@ def _frequencies(rows: DataFrame, k: int) -> tuple[Frequencies, Frequencies]:
 
 
 def _described(rows: DataFrame, k: int, percent: int) -> DataFrame:
-    """Per row: ``_id``, ``text_key``, ``set_id``, ``size``, ``point`` and ``keys``, the n-grams to meet at.
+    """Per row: ``_id``, ``text_key``, ``set_id``, ``size``, ``point``, ``fine`` (the finer point of a large set) and
+    ``keys``, the n-grams to meet at.
 
     Rows that repeat a set of the same batch have no keys.
     """
@@ -228,18 +268,22 @@ def _described(rows: DataFrame, k: int, percent: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 ordered = hashes[np.lexsort((hashes, weights, common.of(hashes), owner))].view(np.int64)
                 prefix = sizes - -(-percent * sizes // 100) + 1
-                keys = []
+                keys, fine = [], []
                 for i, own in enumerate(set_id.tolist()):
-                    keys.append(None if own in seen or not sizes[i] else ordered[offsets[i]:offsets[i] + prefix[i]])
+                    new = own not in seen and sizes[i] > 0
+                    keys.append(ordered[offsets[i]:offsets[i] + prefix[i]] if new else None)
+                    fine.append(points(hashes[offsets[i]:offsets[i + 1]], np.array([0, sizes[i]]), FINE_CELLS).tobytes()
+                                if new and _large(sizes[i], percent) else None)
                     seen.add(own)
                 yield pd.DataFrame({"_id": part["_id"], "text_key": part["text_key"], "set_id": set_id, "size": sizes,
-                                    "point": [p.tobytes() for p in points(hashes, offsets)], "keys": keys})
+                                    "point": [p.tobytes() for p in points(hashes, offsets)], "fine": fine, "keys": keys})
 
-    return rows.mapInPandas(run, "_id string, text_key long, set_id long, size long, point binary, keys array<bigint>")
+    return rows.mapInPandas(
+        run, "_id string, text_key long, set_id long, size long, point binary, fine binary, keys array<bigint>")
 
 
-def _candidates(described: DataFrame, percent: int) -> DataFrame:
-    """Links ``src, dst`` between sets that may be similar."""
+def _links(met: DataFrame, percent: int, cells: int) -> DataFrame:
+    """What ``_meetings`` finds among rows of ``key, set_id, size, point``, as ``key, src, dst``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in batches:
@@ -260,12 +304,40 @@ def _candidates(described: DataFrame, percent: int) -> DataFrame:
         rows = rows[again]
         if len(rows):
             sizes = rows["size"].to_numpy(np.int64)
-            stored = np.frombuffer(b"".join(rows["point"]), dtype=np.uint8).reshape(-1, CELLS)
-            pairs = _meetings(key[again], rows["set_id"].to_numpy(), sizes, corners(stored, sizes), percent)
-            yield pd.DataFrame(pairs, columns=["src", "dst"])
+            tops = corners(np.frombuffer(b"".join(rows["point"]), dtype=np.uint8).reshape(-1, cells), sizes)
+            found = _meetings(key[again], rows["set_id"].to_numpy(), sizes, tops, percent, cells == FINE_CELLS)
+            yield pd.DataFrame(found, columns=["key", "src", "dst"])
+
+    return met.repartition("key").sortWithinPartitions("key", "size").mapInPandas(
+        run, "key long, src long, dst long").distinct()
+
+
+def _not_ruled_out(pairs: DataFrame, fine: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` that finer counts, where both have them, leave possible."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            known = batch["fine_a"].notna() & batch["fine_b"].notna()
+            both = batch[known]
+            sizes = [both[c].to_numpy(np.int64) for c in ("size_a", "size_b")]
+            a, b = (corners(np.frombuffer(b"".join(both[c]), dtype=np.uint8).reshape(-1, FINE_CELLS), n)
+                    for c, n in zip(("fine_a", "fine_b"), sizes))
+            possible = np.minimum(a, b).sum(1) >= _least_shared(*sizes, percent)
+            yield pd.concat([batch[~known], both[possible]])[["src", "dst"]]
+
+    a, b = (fine.select(F.col("set_id").alias(end), F.col("size").alias(f"size_{x}"), F.col("fine").alias(f"fine_{x}"))
+            for end, x in (("src", "a"), ("dst", "b")))
+    return pairs.join(a, "src", "left").join(b, "dst", "left").mapInPandas(run, "src long, dst long")
+
 
+def _candidates(described: DataFrame, percent: int) -> DataFrame:
+    """Links ``src, dst`` between sets that may be similar."""
     met = described.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "set_id", "size", "point")
-    return met.repartition("key").sortWithinPartitions("key", "size").mapInPandas(run, "src long, dst long").distinct()
+    found = _links(met, percent, CELLS).checkpoint()
+    fine = described.where("fine IS NOT NULL").select("set_id", "size", "fine").dropDuplicates(["set_id"])
+    pairs = _not_ruled_out(found.where("src <> dst").select("src", "dst"), fine, percent)
+    again = found.where("src = dst").join(fine, F.col("src") == F.col("set_id")).select(
+        "key", "set_id", "size", F.col("fine").alias("point"))
+    return pairs.unionByName(_links(again, percent, FINE_CELLS).select("src", "dst")).distinct()
 
 
 def _groups(cluster: pd.DataFrame, percent: int) -> pd.DataFrame:
