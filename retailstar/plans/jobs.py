@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators import cleaning, reports, warehouse
+from retailstar.operators import behaviour, cleaning, history, reports, warehouse
 from retailstar.operators.rules import clean_records, kept_rows, tag_records
 from retailstar.session import checkpoint_dir, scratch_path
 from retailstar.sinks.files import write_reject_csv, write_table
-from retailstar.sources.tables import read_source, read_sources
+from retailstar.sources.tables import read_source, read_sources, read_table
 
 ORDER = "rec_no"
 
@@ -524,3 +524,31 @@ def unpaid_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordering customers per month and those who had ordered in an earlier month."""
     return reports.repeat_buyers_by_month(_table(spark, data_dir, "fact_orders"))
+
+
+def customer_sessions(spark: SparkSession, data_dir: str, gap: int = behaviour.SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits of each customer, and whether they led from viewing to the cart and to a purchase."""
+    return behaviour.customer_sessions(_clean(spark, data_dir, "events", cleaning.default_specs()), gap)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought both products of a pair, and how far that exceeds chance."""
+    checkpoint_dir(spark)
+    return behaviour.products_bought_together(_table(spark, data_dir, "fact_orders"),
+                                              _table(spark, data_dir, "dim_products"))
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Dated versions of each customer's name and city; rejected change records go to the CSV log."""
+    path = scratch_path(spark, "tagged-changes")
+    write_table(history.tag_changes(read_table(spark, data_dir, "shop_customer_changes")), path)
+    changes = spark.read.parquet(path)
+    _write_log(spark, changes.where(F.col("logged")), log_dir, "customer_changes")
+    return history.customer_versions(_clean(spark, data_dir, "customers", cleaning.default_specs()), changes)
+
+
+def revenue_by_city_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the city each customer lived in when ordering."""
+    changes = history.tag_changes(read_table(spark, data_dir, "shop_customer_changes"))
+    versions = history.customer_versions(_clean(spark, data_dir, "customers", cleaning.default_specs()), changes)
+    return history.revenue_by_city_at_order(_table(spark, data_dir, "fact_orders"), versions)
