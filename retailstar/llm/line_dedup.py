@@ -8,8 +8,9 @@ still match. Lines that meet form clusters, and in each cluster a banded
 bit-parallel edit distance decides.
 
 A line goes when an earlier one lies within reach; equal lines stay where they
-occur first. Order is by id, then position. Lines shorter than ``LEAST``
-characters always stay: headings and notices repeat by right.
+occur first. Order is by id, then position. Lines of ``EDITS`` characters or
+fewer, where any two lie within reach, go only when they are equal. Blank lines
+always stay, since they part paragraphs.
 
 Missing texts stay missing, and empty ones empty. Rows with equal id and text
 lose the same lines. All columns are returned as they came, but for the text.
@@ -31,7 +32,7 @@ from retailstar.llm.words import _BASE, _EXACT, _INVERSE, _power_table, chunks,
 from retailstar.operators.graph import component_edges
 
 EDITS = 2
-LEAST = 100
+LEAST = 1
 
 
 def segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,11 +46,11 @@ def segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lines:
-    """The long lines of a batch of texts, with a hash of any stretch of them."""
+    """The lines of a batch of texts that are not blank and have ``least`` characters or more, with a hash of any stretch of them."""
 
     def __init__(self, texts: Sequence[str | None], least: int):
         kept = [(i, n, line) for i, text in enumerate(texts) if isinstance(text, str)
-                for n, line in enumerate(text.split("\n")) if len(line) >= least]
+                for n, line in enumerate(text.split("\n")) if len(line) >= least and not line.isspace()]
         self.text = np.array([i for i, _, _ in kept], dtype=np.int64)
         self.number = np.array([n for _, n, _ in kept], dtype=np.int64)
         self.lines = [line for _, _, line in kept]
@@ -148,9 +149,9 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
-    """Per long line: ``_id, text_key, number, line`` (its hash), ``index`` and ``probes``.
+    """Per line: ``_id, text_key, number, line`` (its hash), ``index`` and ``probes``.
 
-    Lines that a batch had before have no signatures.
+    Lines that a batch had before, or that are too short to be cut, have no signatures.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,8 +164,8 @@ def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
                 index, probes = signatures(lines, edits)
                 keys = lines.keys()
                 new = []
-                for key in keys.tolist():
-                    new.append(key not in seen)
+                for key, length in zip(keys.tolist(), lines.length.tolist()):
+                    new.append(key not in seen and length > edits)
                     seen.add(key)
                 yield pd.DataFrame({
                     "_id": part["_id"].to_numpy(object)[lines.text], "text_key": part["text_key"].to_numpy()[lines.text],
@@ -200,7 +201,8 @@ def _texts(rows: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
                     keys = lines.keys()
                     at = [i for i in np.flatnonzero(filter_.may_hold(keys)) if keys[i] not in seen]
                     seen.update(keys[at].tolist())
-                    yield pd.DataFrame({"line": keys[at], "content": [lines.lines[i] for i in at]})
+                    if at:
+                        yield pd.DataFrame({"line": keys[at], "content": [lines.lines[i] for i in at]})
 
     return rows.select("_text").mapInPandas(run, "line long, content string").dropDuplicates(["line"])
 
