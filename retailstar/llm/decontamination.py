@@ -39,7 +39,10 @@ def _by_text(words: Words, values: np.ndarray, first: np.ndarray) -> list[np.nda
 
 
 def fingerprints(words: Words, length: int) -> list[np.ndarray]:
-    """Per text, the smallest k-gram hash of each window of ``length`` words (repeats in a row left out)."""
+    """Per text, the smallest k-gram hash of each window of ``length`` words (repeats in a row left out).
+
+    Each text has the fingerprints that it would have alone.
+    """
     k = (length + 1) // 2
     hashes, first = grams(words, k)
     n = len(hashes) - (length - k)
@@ -52,7 +55,8 @@ def fingerprints(words: Words, length: int) -> list[np.ndarray]:
     whole = first[length - k:] - first[:n] == length - k
     smallest, first = smallest[whole], first[:n][whole]
     new = np.ones(len(smallest), dtype=bool)
-    new[1:] = smallest[1:] != smallest[:-1]
+    text = words.text_index()[first]
+    new[1:] = (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])
     return _by_text(words, smallest[new].view(np.int64), first[new])
 
 
