@@ -10,13 +10,15 @@ Examples are dealt in turn into groups of about ``GROUP`` rows that are packed
 independently; memory per task does not grow with the input.
 
 Documents are tokenised whole and cut into pieces of at most one sequence.
-Missing texts count as empty ones and still have their end token; missing or
+A special token that is written out in a text becomes its own id, as the
+tokenizer has it. Missing texts count as empty ones and still have their end token; missing or
 repeated ids are separate documents; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -46,12 +48,15 @@ class ChunkTokens(dict):
 
     LIMIT = 400_000
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, ranks_file: str, special: dict[str, int]):
         import tiktoken
 
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._special = {token: np.array([number], dtype="<u4").tobytes() for token, number in special.items()}
+        longest_first = sorted(special, key=len, reverse=True)
+        self._parts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if special else None
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.LIMIT:
@@ -61,7 +66,14 @@ class ChunkTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text; special tokens in it are ordinary text."""
+        """Ids of a whole text."""
+        if self._parts is None or not self._parts.search(text):
+            return self._ordinary(text)
+        # Every second part is a special token; nothing merges across it.
+        return b"".join(self._special[part] if i % 2 else self._ordinary(part)
+                        for i, part in enumerate(self._parts.split(text)))
+
+    def _ordinary(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
             return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
@@ -71,13 +83,15 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, w
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of every document's ids: ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, and ``ids`` if asked for.
 
-    ``end_id`` closes each document. ``ranks_file`` is the vocabulary as base64 tokens with ranks.
+    ``end_id`` closes each document. ``ranks_file`` is the vocabulary as base64 tokens with ranks; the tokenizer's
+    JSON file of the same name beside it has the special tokens.
     """
+    special = special_tokens(ranks_file)
     end = np.array([end_id], dtype="<u4").tobytes()
     names = ["_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = ChunkTokens(ranks_file)
+        tokens = ChunkTokens(ranks_file, special)
         for batch in batches:
             rows = []
             for key, text in zip(batch["_id"], batch["_text"]):
@@ -147,6 +161,12 @@ def assemble(packed: DataFrame, ids: str = "ids") -> DataFrame:
         F.transform("parts", lambda p: F.size(p["ids"])).alias("lengths"))
 
 
+def special_tokens(ranks_file: str) -> dict[str, int]:
+    """Ids of the tokens that the tokenizer takes out of a text before it splits the rest."""
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 def vocabulary_file(folder: str | None = None) -> str:
     """The byte-level vocabulary in a tokenizer folder, by default the one ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
