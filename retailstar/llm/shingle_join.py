@@ -120,10 +120,14 @@ def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 class CountTree:
-    """Points in order of set size, in runs of ``FAN`` under bounding corners, level over level."""
+    """Points in order of set size, in runs of ``FAN`` under bounding corners, level over level.
 
-    def __init__(self, tops: np.ndarray, sizes: np.ndarray, percent: int):
+    Points from number ``apart`` on are not compared with each other, only with those before.
+    """
+
+    def __init__(self, tops: np.ndarray, sizes: np.ndarray, percent: int, apart: int | None = None):
         self.sizes, self.percent = sizes, percent
+        self.apart = len(sizes) if apart is None else apart
         self.levels = [tops]
         self.smallest = [sizes]
         while len(self.levels[-1]) > FAN:
@@ -133,6 +137,8 @@ class CountTree:
 
     def may_reach(self, i: int, j: int) -> bool:
         """Whether two points may reach the similarity."""
+        if min(i, j) >= self.apart:
+            return False
         shared = np.minimum(self.levels[0][i], self.levels[0][j]).sum()
         return shared >= _least_shared(self.sizes[i], self.sizes[j], self.percent)
 
@@ -143,7 +149,7 @@ class CountTree:
         nodes = np.arange(len(self.levels[-1]))
         for level in range(len(self.levels) - 1, -1, -1):
             width = FAN ** level
-            nodes = nodes[(nodes * width < i) & ((nodes + 1) * width > first)]
+            nodes = nodes[(nodes * width < min(i, self.apart)) & ((nodes + 1) * width > first)]
             if not level:
                 nodes = nodes[group[nodes] != group[i]]
             shared = np.minimum(self.levels[level][nodes], top).sum(1)
@@ -185,8 +191,9 @@ def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.nd
               fine: bool) -> np.ndarray:
     """Links between sets that meet at a key and can't be ruled out; rows are sorted by key, then size.
 
-    A link is ``(0, a, b)``. Unless the counts are ``fine``, large sets of a larger meeting that may have links are
-    returned as ``(key, a, a)``.
+    A link is ``(0, a, b)``. Unless the counts are ``fine``, large sets of a larger meeting are not linked to each
+    other but returned as ``(key, a, a)``, to meet again by finer counts. Links that only connect a meeting could
+    not be ruled out one by one later: the pairs that they stand for would be lost.
     """
     starts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
     counts = np.diff(starts, append=len(key))
@@ -199,8 +206,8 @@ def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.nd
         fits = (shared >= _least_shared(sizes[a], sizes[b], percent)) & (100 * sizes[a] >= percent * sizes[b])
         found.append(np.stack([0 * a[fits], owner[a[fits]], owner[b[fits]]], axis=1))
 
-    def linked(lo: int, hi: int) -> np.ndarray:
-        tree = CountTree(tops[lo:hi], sizes[lo:hi], percent)
+    def linked(lo: int, hi: int, apart: int) -> np.ndarray:
+        tree = CountTree(tops[lo:hi], sizes[lo:hi], percent, apart - lo)
         return owner[lo + np.array(link(tree, lambda i, j: True), dtype=np.int64).reshape(-1, 2)]
 
     for lo, hi in zip(starts[counts > SMALL], (starts + counts)[counts > SMALL]):
@@ -208,9 +215,9 @@ def _meetings(key: np.ndarray, owner: np.ndarray, sizes: np.ndarray, tops: np.nd
         few = hi if fine else lo + np.searchsorted(sizes[lo:hi], LARGE, side="right")
         many = hi if fine else lo + np.searchsorted(_large(sizes[lo:hi], percent), True)
         if few - lo > 1:
-            found.append(np.insert(linked(lo, few), 0, 0, axis=1))
-        if few < hi and hi - many > 1:
-            again = np.unique(linked(many, hi))
+            found.append(np.insert(linked(lo, few, many), 0, 0, axis=1))
+        if hi - many > 1:
+            again = np.unique(linked(many, hi, hi))
             found.append(np.stack([np.full(len(again), key[lo]), again, again], axis=1))
     links = np.concatenate(found)
     return np.unique(links[(links[:, 1] != links[:, 2]) | (links[:, 0] != 0)], axis=0)
