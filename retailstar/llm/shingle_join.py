@@ -404,9 +404,14 @@ def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
 
 def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """One document of each group stays, the one with the smallest id. Rows without an id stay."""
-    groups = near_groups(docs, k, percent, id_col, text_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(
-        F.col(id_col).alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
-    same = (F.col(id_col) == F.col("_gone_id")) & (F.xxhash64(text_col) == F.col("_gone_key"))
-    return docs.join(gone, same, "left_anti")
+    """One row of each group stays: of those with the smallest id any one, and one without an id only if none has one.
+
+    Texts without words stay.
+    """
+    # Numbers hold only for one written copy; ids may be missing or repeated.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = near_groups(rows, k, percent, "_row", text_col).select("_row", "component_id")
+    place = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
+    first = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(
+        F.min(place).alias("first"))
+    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").drop("_row")
