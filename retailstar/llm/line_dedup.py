@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retailstar.llm.blocks import in_parts
 from retailstar.llm.key_filter import KeyFilter
 from retailstar.llm.rows import id_and_text, restore_id
 from retailstar.llm.words import _BASE, _EXACT, _INVERSE, _power_table, chunks, mix
@@ -208,7 +209,7 @@ def _texts(rows: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
 
 
 def _repeats(cluster: pd.DataFrame, edits: int) -> pd.DataFrame:
-    """The lines of a cluster that lie within reach of an earlier one."""
+    """The lines of a part of a cluster that lie within reach of an earlier one."""
     cluster = cluster.sort_values("place", ignore_index=True)
     content, length = cluster["content"].tolist(), cluster["content"].str.len().to_numpy()
     repeats = []
@@ -229,8 +230,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST, id_c
     roots = component_edges(_meetings(lines)).select(F.col("src").alias("line"), F.col("dst").alias("cluster"))
     clusters = roots.unionByName(roots.select(F.col("cluster").alias("line"), "cluster").distinct()).checkpoint()
     members = clusters.join(first, "line").join(_texts(rows, clusters, least), "line")
-    near = members.select("cluster", "line", "content", F.col("first").alias("place")).groupBy("cluster").applyInPandas(
-        lambda c: _repeats(c.assign(place=c["place"].map(_order)), edits), "line long")
+    members = members.select("cluster", "line", "content", F.col("first").alias("place"))
+    near = in_parts(members, clusters, "cluster", "line").groupBy("cluster", "part").applyInPandas(
+        lambda c: _repeats(c.assign(place=c["place"].map(_order)), edits), "line long").distinct()
     found = lines.select("_id", "text_key", "number", "line").join(first, "line").join(
         near.withColumn("near", F.lit(True)), "line", "left")
     return found.where(F.col("near") | (place != F.col("first"))).groupBy("_id", "text_key").agg(

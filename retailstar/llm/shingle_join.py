@@ -17,7 +17,8 @@ meets at carries them. So they only choose who may be similar; for large sets
 
 Each meeting passes on only as many links as connect what it can't rule out.
 The clusters formed by these links hold every true group whole; in each, the
-tree and the exact n-gram sets give the final groups. Texts with equal sets
+tree and the exact n-gram sets give the final groups, part by part where a
+cluster is large. Texts with equal sets
 count as one throughout, so copies cost nothing.
 
 Missing texts and texts without words are empty and belong to no group. Repeated
@@ -33,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.blocks import in_parts
 from retailstar.llm.rows import id_and_text
 from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
@@ -348,7 +350,7 @@ def _candidates(described: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(cluster: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The true groups within a cluster: ``set_id`` and ``group``, the smallest of each."""
+    """The true groups within a part of a cluster: ``set_id`` and ``group``, the smallest of each."""
     cluster = cluster.assign(size=cluster["hashes"].map(len) // 8).sort_values("size", ignore_index=True)
     sets = [np.frombuffer(h, dtype=np.uint64) for h in cluster["hashes"]]
     sizes = cluster["size"].to_numpy(np.int64)
@@ -392,7 +394,11 @@ def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
 
     members = rows.join(wanted, "text_key").dropDuplicates(["set_id"]).select("_text", "set_id", "cluster").mapInPandas(
         sets, "set_id long, cluster long, hashes binary")
-    groups = members.groupBy("cluster").applyInPandas(lambda c: _groups(c, percent), "set_id long, group long")
+    found = in_parts(members, clusters, "cluster", "set_id").groupBy("cluster", "part").applyInPandas(
+        lambda c: _groups(c, percent), "set_id long, group long")
+    # Groups of different parts are one where they share a member.
+    groups = component_edges(found.select(F.col("set_id").alias("src"), F.col("group").alias("dst"))).select(
+        F.col("src").alias("set_id"), F.col("dst").alias("group"))
 
     named = described.select(F.col("_id").cast(docs.schema[id_col].dataType).alias("_id"), "set_id", "size", "text_key").join(
         groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
