@@ -9,9 +9,9 @@ whole document, so nothing is scored without its context.
 
 Training follows back-propagation through time truncated to ``STEPS`` words,
 with the state carried across windows. Every task trains on its own documents
-and the results are averaged, round by round. It takes one stretch of
-``STRETCH`` words in ``STRIDE``, spread evenly over the whole corpus; the
-counts take every word.
+and the results are averaged, round by round. Each round
+takes every ``ROUNDS``-th stretch of ``STRETCH`` words, spread evenly over the
+corpus, and all rounds together take every word once, as the counts do.
 
 Words lie between ASCII white space, A-Z taken as a-z, and an end token closes
 each text. Missing and empty texts are that token alone. Rows are judged one by one:
@@ -38,10 +38,9 @@ CLASSES = 32
 OUTPUTS = CLASSES * 32
 # Words with at least 1 / COMMON of all tokens are known to every task: there are at most COMMON.
 COMMON = 4_000_000
-# Training: words per truncated window, parallel streams, and which stretches of words to take.
+# Training: words per truncated window, parallel streams, words per stretch, and rounds that share the stretches.
 STEPS, STREAMS = 16, 64
-STRETCH, STRIDE = 64, 8
-ROUNDS = 2
+STRETCH, ROUNDS = 64, 2
 # Characters of text that a task works on at a time; a longer text is taken alone.
 PART = 1 << 22
 
@@ -284,6 +283,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("_text").mapInPandas(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def in_round(n_words: int, turn: int) -> np.ndarray:
+    """Which of so many words a round trains on."""
+    return np.arange(n_words) // STRETCH % ROUNDS == turn
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
     """Train in every task on its own texts, average the results, and go on from there."""
     weights = first_weights(vocabulary)
@@ -295,8 +299,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
                 texts = batch["_text"].tolist()
                 for lo, hi in chunks(texts, PART):
                     outputs, _ = vocabulary.find(tokens_of(texts[lo:hi])[0])
-                    stretch = np.arange(len(outputs)) // STRETCH
-                    trainer.learn(outputs[stretch % STRIDE == turn], end)
+                    trainer.learn(outputs[in_round(len(outputs), turn)], end)
             if trainer.seen:
                 yield pd.DataFrame({"values": [flatten(trainer.weights)], "seen": [float(trainer.seen)]})
 
