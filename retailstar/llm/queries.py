@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import credentials, decontamination, language_model, licences, line_dedup, packing, quality_rules, shards, shingle_join, toxicity
+from retailstar.llm import credentials, decontamination, language_model, licences, line_dedup, packing, quality_rules, shards, shingle_join, source_divergence, toxicity, url_reputation, vector_codes
+from retailstar.llm.frequent_keys import join_totals
 from retailstar.session import checkpoint_dir, ship_package
 
 SHARDS = 40
@@ -13,6 +14,14 @@ SHARDS = 40
 SEQUENCE_LIMITS = (2048, 128, 2048)
 END_ID = 1
 TOXIC_FROM = 0.3
+# Web addresses that are settled by hand.
+URL_RULES = (
+    url_reputation.Rule("allow", "com", "/"),
+    url_reputation.Rule("block", "example.com", "/en/"),
+    url_reputation.Rule("allow", "www.example.com", "/en/"),
+    url_reputation.Rule("block", "net", "/es/"),
+    url_reputation.Rule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,3 +116,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to fetch, by rules and by what labelled documents say about their hosts."""
+    pages = read_table(spark, data_dir, "pages")
+    outcomes = url_reputation.outcomes_by_text(
+        pages, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return url_reputation.judge(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as eight bytes, with its error and that of all vectors of its label."""
+    vectors = vector_codes.integer_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
+    books = vector_codes.learn(vectors)
+    coded = vector_codes.encode(vectors, books).checkpoint()
+    totals = coded.groupBy("label").agg(F.count(F.lit(1)).alias("vectors"), F.sum("error").alias("label_error"))
+    return join_totals(coded, totals, "label", "vectors").select(
+        F.col("_id").alias("vec_id"), "code", "error", "label_error",
+        F.sha2(F.lit(vector_codes.written(books)), 256).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in vocabulary."""
+    return source_divergence.divergence(read_table(spark, data_dir, "documents"))

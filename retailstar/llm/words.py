@@ -34,6 +34,8 @@ def _word_bytes(separators: Sequence[int]) -> np.ndarray:
 SPACED = _word_bytes([0x20, *range(0x09, 0x0E)])
 # Runs of ASCII letters and digits and of all characters beyond ASCII.
 ALPHANUMERIC = _word_bytes([b for b in range(128) if not chr(b).isalnum()])
+# Runs of ASCII letters and of all characters beyond ASCII.
+LETTERS = _word_bytes([b for b in range(128) if not chr(b).isalpha()])
 
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 _FOLDED = _EXACT.copy()
