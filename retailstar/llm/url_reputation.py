@@ -1,10 +1,10 @@
 """Allow or block web addresses by hand-written rules and by the reputation of their hosts.
 
 Some pages of a host have been judged good or bad. Few judged pages say little
-about a host, so its share of bad pages is shrunk towards that of its registered
-domain, the domain's towards that of its suffix (``org``), and the suffix's
-towards that of all pages. Each level has a beta-binomial prior whose strength
-comes from how much the members of that level differ (the method of moments):
+about a host, so its share of bad pages is shrunk towards that of the other hosts of
+its registered domain, theirs towards that of the other domains of the suffix (``org``),
+and the suffix's towards that of all pages. Each level has a beta-binomial prior whose
+strength comes from how much the members of that level differ (the method of moments):
 where hosts of one domain are alike, a new host inherits the domain's share.
 
 A host is blocked when the lower bound of its posterior share of bad pages lies
@@ -90,8 +90,16 @@ def _strength(members: DataFrame) -> float:
     return most if correlation <= 1 / (most + 1) else max(least, 1 / correlation - 1)
 
 
-def _shrunk(members: DataFrame, strength: float) -> Column:
-    return (F.col("bad") + strength * F.col("prior")) / (F.col("judged") + strength)
+def _below(members: DataFrame, groups: DataFrame, key: str, strength: float) -> DataFrame:
+    """Members with the ``prior`` that the rest of their group gives; without a rest, it is the group's own prior.
+
+    A member's own pages must not count here, or they would back themselves.
+    """
+    around = groups.select(key, F.col("pages").alias("_n"), F.col("judged").alias("_judged"), F.col("bad").alias("_bad"),
+                           F.col("prior").alias("_prior"))
+    rest = (F.col("_bad") - F.col("bad") + strength * F.col("_prior")) / (F.col("_judged") - F.col("judged") + strength)
+    joined = join_totals(members, around, key, "_n")
+    return joined.withColumn("prior", rest).drop("_judged", "_bad", "_prior").checkpoint()
 
 
 def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
@@ -106,19 +114,16 @@ def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES
     total = named.agg(*sums).first()
     share = ((total["bad"] or 0) + 1) / ((total["judged"] or 0) + 2)
 
-    top = named.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(share))
-    by_suffix = top.select("suffix", "pages", _shrunk(top, _strength(top)).alias("prior"))
-    middle = join_totals(named.groupBy("domain", "suffix").agg(*sums).withColumnRenamed("pages", "_pages"),
-                         by_suffix, "suffix", "pages").checkpoint()
-    by_domain = middle.select("domain", F.col("_pages").alias("pages"), _shrunk(middle, _strength(middle)).alias("prior"))
-    members = join_totals(named.withColumnRenamed("pages", "_pages"), by_domain, "domain", "pages").checkpoint()
-    nowhere = hosts.where("host = ''").withColumnRenamed("pages", "_pages").withColumns(
-        {"judged": F.lit(0).cast("long"), "bad": F.lit(0).cast("long"), "prior": F.lit(share)})
+    by_suffix = named.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(share))
+    domains = _below(named.groupBy("domain", "suffix").agg(*sums), by_suffix, "suffix", _strength(by_suffix))
+    members = _below(named, domains, "domain", _strength(domains))
     strength = _strength(members)
-    mean = _shrunk(members, strength)
+    none = F.lit(0).cast("long")
+    nowhere = hosts.where("host = ''").withColumns({"judged": none, "bad": none, "prior": F.lit(share)})
+    mean = (F.col("bad") + strength * F.col("prior")) / (F.col("judged") + strength)
     deviation = F.sqrt(mean * (1 - mean) / (F.col("judged") + strength + 1))
     return members.unionByName(nowhere).select(
-        "host", F.col("_pages").alias("pages"), "judged", mean.alias("bad_share"),
+        "host", "pages", "judged", mean.alias("bad_share"),
         F.greatest(mean - DEVIATIONS * deviation, F.lit(0.0)).alias("surely_bad"))
 
 
