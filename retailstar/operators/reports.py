@@ -196,6 +196,14 @@ def customer_activity_summary(dim_customers: DataFrame, fact_orders: DataFrame,
     )
 
 
+def customers_with_events(dim_customers: DataFrame, fact_events: DataFrame) -> DataFrame:
+    """Every customer record with the number and last day of the customer's events."""
+    events = fact_events.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_events"), F.max("date_id").alias("last_event_date"))
+    return dim_customers.join(events, "customer_id", "left").select(
+        *dim_customers.columns, F.coalesce("_events", F.lit(0)).cast("bigint").alias("events"), "last_event_date")
+
+
 def daily_event_counts(fact_events: DataFrame) -> DataFrame:
     """Events and distinct customers per day and event type."""
     return fact_events.groupBy("date_id", "event_type").agg(

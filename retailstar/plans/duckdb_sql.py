@@ -28,6 +28,11 @@ def _int(c: str, t: str = "BIGINT") -> str:
     return f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {t}) END"
 
 
+def _key(c: str) -> str:
+    # 12 and 12.0 are one id; other text stands for itself.
+    return f"coalesce(CAST({_int(c)} AS VARCHAR), {c})"
+
+
 def _ts(c: str, fmt: str) -> str:
     regex, iso = format_regex(fmt)
     iso = iso.replace("$", "\\")
@@ -87,7 +92,7 @@ t_customers AS (
               WHEN rn > 1 THEN 'дубль email: ' || {_nan('email')} END AS reason
   FROM w_customers),
 v_orders AS (
-  SELECT rec_no, src_file, order_id AS record_id, order_id AS raw_key,
+  SELECT rec_no, src_file, order_id AS record_id, {_key('order_id')} AS raw_key,
          {_int('order_id')} AS order_id, {_int('customer_id')} AS customer_id,
          {_int('product_id')} AS product_id, {_int('quantity', 'INTEGER')} AS quantity,
          try_cast(quantity AS DECIMAL(38,10)) AS qv, quantity AS raw_quantity,
@@ -109,7 +114,7 @@ t_orders AS (
   FROM w_orders),
 r_products AS ({_tokens_all(('product_id', 'product_name', 'category', 'price', 'currency', 'is_active'), 'shop_products', ', src_file')}),
 v_products AS (
-  SELECT rec_no, src_file, product_id AS record_id, product_id AS raw_key, {_int('product_id')} AS product_id,
+  SELECT rec_no, src_file, product_id AS record_id, {_key('product_id')} AS raw_key, {_int('product_id')} AS product_id,
          {_strip('product_name')} AS product_name, {_strip('category')} AS category,
          try_cast(price AS DECIMAL(18,4)) AS price, price AS raw_price, currency,
          {active} AS is_active
@@ -125,7 +130,7 @@ t_products AS (
   FROM w_products),
 r_payments AS ({_tokens_all(('payment_id', 'order_id', 'amount', 'currency', 'payment_method', 'payment_timestamp'), 'shop_payments', ', src_file')}),
 v_payments AS (
-  SELECT rec_no, src_file, payment_id AS record_id, payment_id AS raw_key, {_int('payment_id')} AS payment_id,
+  SELECT rec_no, src_file, payment_id AS record_id, {_key('payment_id')} AS raw_key, {_int('payment_id')} AS payment_id,
          {_int('order_id')} AS order_id, try_cast(amount AS DECIMAL(18,4)) AS amount, amount AS raw_amount,
          currency, coalesce(payment_method, 'unknown') AS payment_method,
          {_ts('payment_timestamp', 'yyyy-MM-dd HH:mm:ss')} AS payment_timestamp
@@ -414,3 +419,10 @@ f AS (SELECT customer_id, min(m) AS first_m FROM m GROUP BY 1)
 SELECT CAST(year(m.m) AS INTEGER) AS year, CAST(month(m.m) AS INTEGER) AS month, count(*) AS customers,
        count(*) FILTER (WHERE f.first_m < m.m) AS repeat_customers
 FROM m JOIN f USING (customer_id) GROUP BY ALL"""
+
+# Every kept customer record with the number and last day of its events.
+CUSTOMERS_WITH_EVENTS_SQL = WAREHOUSE_CTES + """
+SELECT c.*, coalesce(e.events, 0) AS events, e.last_event_date
+FROM dim_customers c LEFT JOIN (
+  SELECT customer_id, count(*) AS events, max(date_id) AS last_event_date FROM fact_events GROUP BY customer_id) e
+  ON c.customer_id = e.customer_id"""

@@ -3,7 +3,7 @@ and the fan-out order count equals the literal three-table join."""
 
 import duckdb
 import pandas as pd
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
@@ -52,7 +52,8 @@ def duck_with(tables):
     return con
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+# Each example runs many Spark jobs, so a failing one is reported as found instead of being made smaller.
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.generate])
 @given(customer_rows, order_rows, event_rows)
 def test_random_loads(spark, customers, orders, events):
     c_df, c_pd = frame(spark, "customers", customers)
