@@ -167,6 +167,23 @@ def tag_records(
     )
 
 
+def tag_by_rules(df: DataFrame, spec: CleaningSpec, order_col: str = "rec_no",
+                 passthrough: Sequence[str] = ()) -> DataFrame:
+    """As :func:`tag_records`, but without deduplication, so that streams can be tagged too."""
+    silent = [r.code for r in spec.rules if not r.logged]
+    logged = F.when(F.col("_code").isNotNull(), ~F.col("_code").isin(*silent) if silent else F.lit(True))
+    return _ruled(df, spec, order_col, passthrough).select(
+        F.col(ORD).alias(order_col),
+        F.col(spec.id_column).alias("record_id"),
+        *[F.col(f"v_{n}").alias(n) for n in spec.output],
+        F.col("_code").alias("reason_code"),
+        F.col("_reason").alias("reason"),
+        logged.alias("logged"),
+        F.col("_bad"),
+        *[F.col(c) for c in passthrough],
+    )
+
+
 def kept_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_no") -> DataFrame:
     """The clean records of a tagged frame, with the spec's output columns."""
     return tagged.where(F.col("reason_code").isNull()).select(order_col, *spec.output)

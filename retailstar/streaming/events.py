@@ -1,122 +1,120 @@
 """Streaming event cleaning with an append-only, restart-safe event fact.
 
-Landed event records arrive as files in a folder. A Structured Streaming
-query reads them in arrival order and, per micro-batch (``foreachBatch``):
-
-1. tags every record with the event cleaning rules;
-2. keeps, per event id, the earliest valid arrival of the batch (arrival
-   time, then record number), found by a partial ``min`` aggregation;
-3. drops ids already in the fact from earlier batches (null-safe anti join
-   on the raw id text);
-4. writes the new rows, the logged rejects and the batch's per-(day, type)
-   count deltas into ``batch_id=<n>`` folders, replacing those folders.
-
-The streaming checkpoint records which files each batch read. A restart
-replays an unfinished batch with the same id and the same files, and step 4
-replaces that batch's folders instead of appending twice, so nothing is
-lost or repeated. Running totals are the sum of the deltas.
+Landed event records arrive as files in a folder. Two Structured Streaming
+queries read them in arrival order:
+
+* ``fact`` keeps the earliest valid arrival of every event id in Spark's state
+  store, by a streaming aggregation. A batch touches only the state of the ids
+  that it holds, so its cost doesn't grow with the events received before.
+  An id seen for the first time is appended to the fact; later deliveries,
+  however late, change nothing.
+* ``log`` keeps no state. It writes the logged rejects, and counts the valid
+  arrivals of each day. What arrived but was not appended was a redelivery.
+
+Each batch writes its own ``batch_id=<n>`` folders. The checkpoint records
+which files a batch read and the time it was planned, so a restart repeats an
+unfinished batch exactly and replaces its folders: nothing is lost or repeated.
+Running totals are sums over the batches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.operators.cleaning import events_spec
-from retailstar.operators.rules import rejected_rows, tag_records
+from retailstar.operators.rules import rejected_rows, tag_by_rules
 from retailstar.operators.warehouse import conform
-
-RAW_EVENT_SCHEMA = T.StructType([
-    T.StructField("rec_no", T.LongType()),
-    T.StructField("event_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("event_timestamp", T.StringType()),
-    T.StructField("arrived_at", T.TimestampNTZType()),
-    T.StructField("src_file", T.StringType()),
-])
+from retailstar.sources.tables import source_schema
 
 BATCH = "batch_id"
 KEY = "event_key"
+# Keeps the ids on the executors' disks; the default store would hold all of them in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _arrivals(spark: SparkSession, source_dir: str, files: int) -> DataFrame:
+    """The landed events as a stream, tagged by the cleaning rules."""
+    stream = spark.readStream.schema(source_schema("events")).option("maxFilesPerTrigger", files).parquet(source_dir)
+    return tag_by_rules(stream, events_spec(), "rec_no", passthrough=("arrived_at",))
+
+
+def first_arrivals(tagged: DataFrame) -> DataFrame:
+    """The earliest valid arrival per event id, and when batches with this id were planned, first and last.
+
+    All missing ids count as one. Of one batch, the arrival time decides, then the record number.
+    """
+    record = F.struct(*events_spec().output, "arrived_at")
+    return tagged.where("reason_code IS NULL").withColumn("planned", F.current_timestamp()).groupBy(
+        F.col("record_id").alias(KEY)).agg(
+            F.min_by(record, F.struct("arrived_at", "rec_no")).alias("event"),
+            F.min("planned").alias("first_planned"), F.max("planned").alias("last_planned"))
+
 
+def _write(df: DataFrame, folder: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _earlier_keys(spark: SparkSession, fact_dir: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, fact_dir):
-        return None
-    return spark.read.parquet(fact_dir).where(F.col(BATCH) < batch_id).select(KEY)
-
-
-def process_event_batch(batch: DataFrame, batch_id: int, fact_dir: str, rejects_dir: str,
-                        counts_dir: str | None = None) -> None:
-    """Clean one micro-batch and write its new fact rows idempotently."""
-    spark = batch.sparkSession
-    spec = events_spec()
-    tagged = tag_records(batch, spec, "rec_no", passthrough=("arrived_at",), dedup_order=("arrived_at",))
-    tagged = tagged.persist()
-    try:
-        kept = tagged.where(F.col("reason_code").isNull()).select(
-            F.col("record_id").alias(KEY), *spec.output)
-        earlier = _earlier_keys(spark, fact_dir, batch_id)
-        if earlier is not None:
-            kept = kept.join(earlier.distinct(), kept[KEY].eqNullSafe(earlier[KEY]), "left_anti")
-        dated = kept.withColumn("date_id", F.to_date("event_timestamp"))
-        rows = dated.select(*conform(dated, "fact_events").columns, KEY)
-        target = os.path.join(fact_dir, f"{BATCH}={batch_id}")
-        rows.write.mode("overwrite").parquet(target)
-        rejected = rejected_rows(tagged, spec).where(F.col("logged"))
-        rejected.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"{BATCH}={batch_id}"))
-        if counts_dir:
-            written = spark.read.parquet(target)
-            delta = written.groupBy(F.col("date_id").alias("event_date"), "event_type").agg(
-                F.count(F.lit(1)).alias("events"))
-            delta.write.mode("overwrite").parquet(os.path.join(counts_dir, f"{BATCH}={batch_id}"))
-    finally:
-        tagged.unpersist()
+
+def append_new_events(changed: DataFrame, batch_id: int, fact_dir: str, counts_dir: str | None = None) -> None:
+    """Append the ids that no earlier batch held, and their counts by day and type."""
+    new = changed.where("first_planned = last_planned").select(KEY, "event.*")
+    dated = new.withColumn("date_id", F.to_date("event_timestamp"))
+    _write(dated.select(*conform(dated, "fact_events").columns, KEY, "arrived_at"), fact_dir, batch_id)
+    if counts_dir:
+        written = dated.sparkSession.read.parquet(os.path.join(fact_dir, f"{BATCH}={batch_id}"))
+        _write(written.groupBy(F.col("date_id").alias("event_date"), "event_type").agg(
+            F.count(F.lit(1)).alias("events")), counts_dir, batch_id)
+
+
+def log_arrivals(tagged: DataFrame, batch_id: int, rejects_dir: str, arrivals_dir: str | None = None) -> None:
+    """Write the batch's logged rejects, and its valid arrivals by day."""
+    _write(rejected_rows(tagged, events_spec()).where("logged"), rejects_dir, batch_id)
+    if arrivals_dir:
+        _write(tagged.where("reason_code IS NULL").groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+            F.count(F.lit(1)).alias("valid")), arrivals_dir, batch_id)
+
+
+def _start(stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def stream_clean_events(spark: SparkSession, source_dir: str, fact_dir: str, checkpoint: str,
-                        rejects_dir: str, counts_dir: str | None = None,
+                        rejects_dir: str, counts_dir: str | None = None, arrivals_dir: str | None = None,
                         max_files_per_trigger: int = 1, available_now: bool = True,
                         max_batches: int | None = None) -> None:
     """Run the event-cleaning stream over the files in ``source_dir``.
 
-    With ``available_now`` the query processes everything present and
-    stops; otherwise it keeps running until stopped. ``max_batches`` stops
-    after that many batches (used to exercise restarts).
+    With ``available_now`` it processes everything present and stops;
+    otherwise it keeps running until stopped. ``max_batches`` stops after
+    that many batches (used to exercise restarts).
     """
-    stream = (
-        spark.readStream.schema(RAW_EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: process_event_batch(df, bid, fact_dir, rejects_dir, counts_dir)
-    ).option("checkpointLocation", checkpoint)
-    if max_batches is not None:
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            while True:
-                progress = query.recentProgress
-                done = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-                if done >= max_batches or not query.isActive:
-                    break
+    # A session of its own, so that the caller's settings stay as they are.
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = _arrivals(session, source_dir, max_files_per_trigger)
+    stop_early = max_batches is not None
+    queries = [
+        _start(first_arrivals(tagged), "update", lambda df, n: append_new_events(df, n, fact_dir, counts_dir),
+               os.path.join(checkpoint, "fact"), available_now and not stop_early),
+        _start(tagged, "append", lambda df, n: log_arrivals(df, n, rejects_dir, arrivals_dir),
+               os.path.join(checkpoint, "log"), available_now and not stop_early),
+    ]
+    if stop_early:
+        for query in queries:
+            while query.isActive and sum(p["numInputRows"] > 0 for p in query.recentProgress) < max_batches:
                 query.awaitTermination(0.2)
-        finally:
             query.stop()
-        return
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
+    elif available_now:
+        for query in queries:
+            query.awaitTermination()
 
 
 def read_event_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
@@ -128,3 +126,13 @@ def read_event_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Per (event_date, event_type): the number of fact rows, summed over batches."""
     return spark.read.parquet(counts_dir).groupBy("event_date", "event_type").agg(
         F.sum("events").cast("bigint").alias("events"))
+
+
+def read_arrival_counts(spark: SparkSession, fact_dir: str, arrivals_dir: str) -> DataFrame:
+    """Per arrival day: valid events appended to the fact, and those dropped as redeliveries."""
+    appended = spark.read.parquet(fact_dir).groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("appended"))
+    valid = spark.read.parquet(arrivals_dir).groupBy("arrival_date").agg(F.sum("valid").alias("valid"))
+    count = F.coalesce("appended", F.lit(0)).cast("bigint")
+    return valid.join(appended, "arrival_date", "left").select(
+        "arrival_date", count.alias("appended"), (F.col("valid") - count).cast("bigint").alias("redelivered"))

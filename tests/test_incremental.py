@@ -54,6 +54,28 @@ def test_stream_keeps_earliest_arrival(spark, scratch):
     assert [(r.customer_id, r.product_id) for r in row] == [(2, 11)]
 
 
+def test_redeliveries_are_counted_whatever_the_batches(spark, scratch):
+    events = source_frames(spark)["events"]
+    # Event 300 is delivered a second time on a later day, and again with another type.
+    again = events.where("rec_no = 0").withColumn("arrived_at", F.lit(dt.datetime(2025, 6, 1)))
+    events = events.unionByName(again.withColumn("rec_no", F.lit(90).cast("long"))).unionByName(
+        again.withColumns({"rec_no": F.lit(91).cast("long"), "event_type": F.lit("click")}))
+    src = os.path.join(scratch, "src")
+    arrival_files(spark, src, events, [[0, 1], [2, 3], [4, 5], [90], [91]])
+    found = []
+    for files in (1, 5):
+        dirs = {k: os.path.join(scratch, str(files), k) for k in ("fact", "rej", "arr", "chk")}
+        run = (spark, src + "/*", dirs["fact"], dirs["chk"], dirs["rej"], None, dirs["arr"])
+        if files == 1:
+            ev.stream_clean_events(*run, max_files_per_trigger=files, max_batches=2)
+        ev.stream_clean_events(*run, max_files_per_trigger=files)
+        found.append(fact_rows(ev.read_arrival_counts(spark, dirs["fact"], dirs["arr"])))
+        appended = spark.read.parquet(dirs["fact"]).count()
+        assert sum(r[1] for r in found[-1]) == appended
+    assert found[0] == found[1]
+    assert [r[1:] for r in found[0] if r[0] == dt.date(2025, 6, 1)] == [(0, 2)]
+
+
 def test_upserts_match_batch_tables_and_skip_merged_files(spark, scratch):
     raw = source_frames(spark)
     orders = raw["orders"].withColumn("src_file", F.when(F.col("rec_no") < 6, "a.json").otherwise("b.json"))
