@@ -36,8 +36,16 @@ def clean_tables(spark: SparkSession, data_dir: str, keep_internal: bool = False
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, keep_internal: bool = False) -> dict[str, DataFrame]:
-    """The six star-schema tables built from the landed tables."""
-    return warehouse.build_tables(clean_tables(spark, data_dir, keep_internal), keep_internal)
+    """The six star-schema tables built from the landed tables.
+
+    The clean sources are stored first, so that each is cleaned once however often the tables are read.
+    """
+    folder = scratch_path(spark, "clean")
+    stored = {}
+    for name, df in clean_tables(spark, data_dir, keep_internal).items():
+        write_table(df, f"{folder}/{name}")
+        stored[name] = spark.read.parquet(f"{folder}/{name}")
+    return warehouse.build_tables(stored, keep_internal)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
