@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.parse import parse_integer
 from retailstar.functions.text import NULL_TOKENS, apply_null_tokens, normalize_email, strip_text
 from retailstar.operators.cleaning import ID_COLUMNS, RAW_COLUMNS
+from retailstar.operators.frequent_keys import join_totals
 
 
 def profile_columns(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]] | None = None) -> DataFrame:
@@ -19,10 +20,11 @@ def profile_columns(tables: Mapping[str, DataFrame], columns: Mapping[str, list[
     aggregation; the exact distinct count aggregates partially per task, so
     a value repeated in a third of all cells costs one row per task.
     """
-    parts = []
+    parts, names = [], []
     for table, df in tables.items():
         cols = (columns or {}).get(table) or [
             c for c in df.columns if c not in ("rec_no", "src_file", "arrived_at")]
+        names += [(table, c) for c in cols]
         parts.append(
             df.select(*[F.col(c).cast("string").alias(c) for c in cols])
             .unpivot([], cols, "column_name", "value")
@@ -32,13 +34,16 @@ def profile_columns(tables: Mapping[str, DataFrame], columns: Mapping[str, list[
     for p in parts[1:]:
         cells = cells.unionByName(p)
     v = F.col("value")
-    return cells.groupBy("table_name", "column_name").agg(
+    found = cells.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(F.when(v.isNull(), 1)).cast("bigint").alias("nulls"),
         F.count(F.when(v.isin(*NULL_TOKENS), 1)).cast("bigint").alias("null_tokens"),
         F.count(F.when(strip_text(v) != v, 1)).cast("bigint").alias("padded"),
         F.count_distinct(v).cast("bigint").alias("distinct_values"),
     )
+    # An empty table has no cells, but its columns are listed too.
+    listed = cells.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    return listed.join(found, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def duplicate_records(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,29 +51,26 @@ def duplicate_records(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     The id is stripped, after null tokens except for orders. Each row names
     the first record with that id and whether all source columns equal it.
-    The first record per id is found by a hash aggregation of two narrow
-    columns and a semi join on the unique record number; the join of the
-    repeats to their first record on a very frequent id is split by
-    adaptive skew handling.
+    Records are compared by a 128-bit digest of their columns, so only ids,
+    record numbers and digests are shuffled, and an id that holds a large
+    share of the records is matched where these are.
     """
     parts = []
     for source, df in sources.items():
-        cols = list(RAW_COLUMNS[source])
         idc = ID_COLUMNS[source]
         ident = strip_text(F.col(idc) if source == "orders" else apply_null_tokens(idc))
-        rec = df.select("rec_no", ident.alias("_id"), *cols).where(F.col("_id").isNotNull())
-        firsts = rec.groupBy("_id").agg(F.min("rec_no").alias("_first"))
-        first_rows = rec.join(firsts.select("_first"), rec["rec_no"] == firsts["_first"], "left_semi").select(
-            F.col("_id").alias("_fid"), F.col("rec_no").alias("_frec"), *[F.col(c).alias(f"_f_{c}") for c in cols])
-        joined = rec.join(first_rows, rec["_id"] == first_rows["_fid"], "inner").where(
-            F.col("rec_no") > F.col("_frec"))
-        same = F.lit(True)
-        for c in cols:
-            same = same & F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-        parts.append(joined.select(
-            F.lit(source).alias("source"), F.col("rec_no").cast("bigint"),
-            F.col("_id").alias("record_id"), F.col("_frec").cast("bigint").alias("first_rec_no"),
-            same.alias("same_content")))
+        # The hash skips missing values, so they are marked.
+        cells = [x for c in RAW_COLUMNS[source] for x in (F.col(c).isNull(), F.col(c))]
+        rec = df.select("rec_no", ident.alias("_id"), F.xxhash64(*cells).alias("_a"),
+                        F.xxhash64(F.lit(1), *cells).alias("_b")).where(F.col("_id").isNotNull())
+        firsts = rec.groupBy("_id").agg(
+            F.count(F.lit(1)).alias("_n"), F.min("rec_no").alias("_first"), F.min_by("_a", "rec_no").alias("_first_a"),
+            F.min_by("_b", "rec_no").alias("_first_b")).where("_n > 1")
+        repeats = join_totals(rec, firsts, "_id", "_n").where("rec_no > _first")
+        parts.append(repeats.select(
+            F.lit(source).alias("source"), F.col("rec_no").cast("bigint"), F.col("_id").alias("record_id"),
+            F.col("_first").cast("bigint").alias("first_rec_no"),
+            ((F.col("_a") == F.col("_first_a")) & (F.col("_b") == F.col("_first_b"))).alias("same_content")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -189,8 +189,9 @@ def kept_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_no")
     return tagged.where(F.col("reason_code").isNull()).select(order_col, *spec.output)
 
 
-def rejected_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_no") -> DataFrame:
-    """The rejected records of a tagged frame in reject-log shape."""
+def rejected_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_no",
+                  passthrough: Sequence[str] = ()) -> DataFrame:
+    """The rejected records of a tagged frame in reject-log shape, with the ``passthrough`` columns."""
     return tagged.where(F.col("reason_code").isNotNull()).select(
         F.lit(spec.source).alias("source"),
         F.col(order_col).cast("bigint").alias("rec_no"),
@@ -198,6 +199,7 @@ def rejected_rows(tagged: DataFrame, spec: CleaningSpec, order_col: str = "rec_n
         "reason_code",
         "reason",
         "logged",
+        *passthrough,
     )
 
 

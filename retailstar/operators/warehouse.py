@@ -7,6 +7,8 @@ warehouse's declared schemas. Orphan foreign keys are kept by design.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,17 +89,17 @@ TIMESTAMP_COLUMNS = {
 _INTERNAL = ("_bad", "record_id")
 
 
-def conform(df: DataFrame, table: str, keep_internal: bool = False) -> DataFrame:
-    """Select and cast ``df`` to the declared schema of ``table`` by name."""
+def conform(df: DataFrame, table: str, keep_internal: bool = False, passthrough: Sequence[str] = ()) -> DataFrame:
+    """Select and cast ``df`` to the declared schema of ``table`` by name, with the ``passthrough`` columns."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields]
     if keep_internal:
         cols += [F.col(c) for c in _INTERNAL if c in df.columns]
-    return df.select(*cols)
+    return df.select(*cols, *passthrough)
 
 
-def dim_customers(customers: DataFrame, keep_internal: bool = False) -> DataFrame:
+def dim_customers(customers: DataFrame, keep_internal: bool = False, passthrough: Sequence[str] = ()) -> DataFrame:
     """Clean customers in the dimension's schema (no history, natural key)."""
-    return conform(customers, "dim_customers", keep_internal)
+    return conform(customers, "dim_customers", keep_internal, passthrough)
 
 
 def dim_products(products: DataFrame, keep_internal: bool = False) -> DataFrame:
@@ -131,7 +133,7 @@ def dim_date(orders: DataFrame, payments: DataFrame, events: DataFrame) -> DataF
     )
 
 
-def fact_orders(orders: DataFrame, keep_internal: bool = False) -> DataFrame:
+def fact_orders(orders: DataFrame, keep_internal: bool = False, passthrough: Sequence[str] = ()) -> DataFrame:
     """Clean orders dated by day, with the exact line total."""
     return conform(
         orders.withColumns({
@@ -140,6 +142,7 @@ def fact_orders(orders: DataFrame, keep_internal: bool = False) -> DataFrame:
         }),
         "fact_orders",
         keep_internal,
+        passthrough,
     )
 
 

@@ -15,6 +15,7 @@ from retailstar.operators import behaviour, cleaning, history, reports, warehous
 from retailstar.operators.rules import clean_records, kept_rows, tag_records
 from retailstar.session import checkpoint_dir, scratch_path
 from retailstar.sinks.files import write_reject_csv, write_table
+from retailstar.sinks.jdbc import CONNECTIONS
 from retailstar.sources.tables import read_source, read_sources, read_table
 
 ORDER = "rec_no"
@@ -479,12 +480,13 @@ def clean_with_inferred_date_formats(spark: SparkSession, data_dir: str) -> Data
 
 
 def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
-                         properties: dict | None = None) -> DataFrame:
+                         properties: dict | None = None, connections: int = CONNECTIONS) -> DataFrame:
     """Load the six warehouse tables over JDBC (truncate, then insert) and verify them.
 
     The target tables must exist at ``url``. Without ``url`` a new in-memory
     Derby database inside this process is created with the declared tables;
-    only a single-JVM (local) run can reach it. Returns per table the row
+    only a single-JVM (local) run can reach it. At most ``connections`` are open
+    at a time. Returns per table the row
     count read back and the number of rows that differ from the tables
     built here.
     """
@@ -503,10 +505,10 @@ def write_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = N
     tables = {name: warehouse.conform(df, name) for name, df in checked.items()}
     if own_database:
         jdbc.create_tables(spark, url, properties)
-    jdbc.load_tables(tables, url, properties)
+    jdbc.load_tables(tables, url, properties, connections)
     parts = []
     for name, want in tables.items():
-        got = jdbc.read_table(spark, url, name, properties).select(
+        got = jdbc.read_table(spark, url, name, properties, connections).select(
             *[F.col(f.name).cast(f.dataType) for f in warehouse.WAREHOUSE_SCHEMAS[name].fields])
         got = got.persist()
         mismatched = got.exceptAll(want).count() + want.exceptAll(got).count()

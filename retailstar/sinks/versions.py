@@ -22,29 +22,34 @@ def _path(spark: SparkSession, *parts: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _children(spark: SparkSession, *parts: str) -> list[str]:
+def children(spark: SparkSession, *parts: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
     path, fs = _path(spark, *parts)
     return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
+def create_file(spark: SparkSession, *parts: str) -> bool:
+    """Create an empty file; false if it exists."""
+    path, fs = _path(spark, *parts)
+    return fs.createNewFile(path)
+
+
 def published_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the published versions, oldest first."""
-    return sorted(int(name) for name in _children(spark, root, "published") if name.isdigit())
+    return sorted(int(name) for name in children(spark, root, "published") if name.isdigit())
 
 
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> int:
     """Write ``tables`` as a new version, publish them at once, and return its number."""
-    number = 1 + max((int(name) for name in _children(spark, root, "started") if name.isdigit()), default=0)
+    number = 1 + max((int(name) for name in children(spark, root, "started") if name.isdigit()), default=0)
     while True:
         # Another load may take the same number at this moment; only one of them creates the file.
-        path, fs = _path(spark, root, "started", str(number))
-        if fs.createNewFile(path):
+        if create_file(spark, root, "started", str(number)):
             break
         number += 1
     for name, df in tables.items():
         df.write.parquet("/".join([root.rstrip("/"), f"version={number}", name]))
-    path, fs = _path(spark, root, "published", str(number))
-    fs.createNewFile(path)
+    create_file(spark, root, "published", str(number))
     return number
 
 
@@ -58,7 +63,7 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     elif version not in versions:
         raise ValueError(f"version {version} is not published in {root}")
     folder = "/".join([root.rstrip("/"), f"version={version}"])
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in sorted(_children(spark, root, f"version={version}"))}
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in sorted(children(spark, root, f"version={version}"))}
 
 
 def register_version(spark: SparkSession, root: str, version: int | None = None) -> list[str]:

@@ -83,11 +83,35 @@ def test_upserts_match_batch_tables_and_skip_merged_files(spark, scratch):
     got = upsert.upsert_orders_by_file(spark, orders, table, rej)
     want = warehouse.fact_orders(cleaning.clean_orders(orders))
     assert fact_rows(got) == fact_rows(want)
-    stamp = os.path.getmtime(os.path.join(table, "src_file=a.json", "_SUCCESS"))
+    stamp = os.path.getmtime(os.path.join(table, "_merged", "a.json"))
     again = upsert.upsert_orders_by_file(spark, orders, table, rej)
     assert fact_rows(again) == fact_rows(want)
-    assert os.path.getmtime(os.path.join(table, "src_file=a.json", "_SUCCESS")) == stamp
+    assert os.path.getmtime(os.path.join(table, "_merged", "a.json")) == stamp
 
     customers = raw["customers"].withColumn("src_file", F.when(F.col("rec_no") < 4, "a.csv").otherwise("b.csv"))
     dim = upsert.upsert_customers_by_file(spark, customers, os.path.join(scratch, "dim"), os.path.join(scratch, "r2"))
     assert fact_rows(dim) == fact_rows(warehouse.dim_customers(cleaning.clean_customers(customers)))
+
+
+def test_later_files_never_change_merged_rows(spark, scratch):
+    orders = source_frames(spark)["orders"]
+    want = fact_rows(warehouse.fact_orders(cleaning.clean_orders(orders)))
+    # The same orders come again under other names, one before and one after the first in name order.
+    first, again = orders.withColumn("src_file", F.lit("m.json")), orders.withColumn("status", F.lit("changed"))
+    table, rejects = os.path.join(scratch, "fact"), os.path.join(scratch, "rej")
+    assert fact_rows(upsert.upsert_orders_by_file(spark, first, table, rejects)) == want
+    for name in ("a.json", "z.json"):
+        both = first.unionByName(again.withColumn("src_file", F.lit(name)))
+        assert fact_rows(upsert.upsert_orders_by_file(spark, both, table, rejects)) == want
+        repeats = spark.read.parquet(rejects).where(F.col("src_file") == name).where("reason_code = 'duplicate_key'")
+        assert repeats.count() >= len(want)
+
+
+def test_merging_reads_the_source_once_however_many_files(spark, scratch, monkeypatch):
+    orders = source_frames(spark)["orders"]
+    calls = []
+    tag = upsert.tag_records
+    monkeypatch.setattr(upsert, "tag_records", lambda *a, **k: calls.append(1) or tag(*a, **k))
+    many = orders.withColumn("src_file", F.format_string("f%02d.json", "rec_no"))
+    upsert.upsert_orders_by_file(spark, many, os.path.join(scratch, "fact"), os.path.join(scratch, "rej"))
+    assert len(calls) == 1
