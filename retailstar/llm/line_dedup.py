@@ -1,16 +1,17 @@
 """Remove lines that repeat earlier ones up to a few character edits.
 
-A line within ``EDITS`` edits of another, cut into one segment more than that,
-shares at least one segment with it (the pigeonhole principle). Every line is
-indexed by its segments, with its length and the segment's number, and probes
-the indexes of all lengths in reach with those of its substrings that can
-still match. Lines that meet form clusters, and in each cluster a banded
-bit-parallel edit distance decides.
-
-A line goes when an earlier one lies within reach; equal lines stay where they
-occur first. Order is by id, then position. Lines of ``EDITS`` characters or
-fewer, where any two lie within reach, go only when they are equal. Blank lines
-always stay, since they part paragraphs.
+Two lines are near when at most one edit for every ``PER_EDIT`` characters of the
+shorter one, and ``EDITS`` at most, turns one into the other. So lines of fewer
+characters than that only repeat when they are equal: ``Die.`` is not near ``The.``.
+
+A line within ``n`` edits of another, cut into ``n + 1`` segments, shares at least one
+segment with it (the pigeonhole principle). Every line is indexed by its segments,
+with its length and the segment's number, and probes the indexes of all lengths in
+reach with those of its substrings that can still match. Lines that meet form
+clusters, and in each cluster a banded bit-parallel edit distance decides.
+
+A line goes when it is near or equal to an earlier one; order is by id, then position.
+Blank lines always stay, since they part paragraphs.
 
 Missing texts stay missing, and empty ones empty. Rows with equal id and text
 lose the same lines. All columns are returned as they came, but for the text.
@@ -30,12 +31,19 @@ from retailstar.llm.blocks import in_parts
 from retailstar.llm.key_filter import KeyFilter
 from retailstar.llm.rows import id_and_text, restore_id
 from retailstar.llm.words import _BASE, _EXACT, _INVERSE, _power_table, chunks, mix
+from retailstar.operators.frequent_keys import join_totals
 from retailstar.operators.graph import component_edges
 
 EDITS = 2
+PER_EDIT = 30
 LEAST = 1
 
 
+def allowed(length: np.ndarray, edits: int) -> np.ndarray:
+    """Edits that a line of each length may be away from a longer one."""
+    return np.minimum(length // PER_EDIT, edits)
+
+
 def segments(length: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of the ``edits + 1`` segments of lines of each length; the last ones are one longer."""
     parts = edits + 1
@@ -75,31 +83,30 @@ def _signature(lines: Lines, start: np.ndarray, size: np.ndarray, length: np.nda
     return mix(lines.hash(start, size) ^ own).view(np.int64)
 
 
-def signatures(lines: Lines, edits: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(lines: Lines, edits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Per line: hashes of its segments, and of the substrings that probe for lines of its length or less.
 
-    A substring is left out where matching it there would already take more than ``edits`` edits.
-    Probes that don't apply repeat a segment of the line itself.
+    A substring is left out where matching it there would already take more edits than are allowed.
     """
-    begin, size = segments(lines.length, edits)
-    index = np.stack([_signature(lines, lines.start + begin[:, i], size[:, i], lines.length, i)
-                      for i in range(edits + 1)], axis=1)
-    probes = []
-    for shorter in range(edits + 1):
-        length = lines.length - shorter
-        begin, size = segments(length, edits)
-        for i in range(edits + 1):
-            # i edits at most lie left of segment i, and edits - i right of it, in one view or the other.
-            low = max(-i, shorter - (edits - i))
-            high = min(i, shorter + (edits - i))
-            for move in range(low, high + 1):
-                if shorter == 0 and move == 0:
-                    continue  # the line's own segments
-                at = begin[:, i] + move
-                fits = (at >= 0) & (at + size[:, i] <= lines.length) & (length >= edits + 1)
-                found = _signature(lines, lines.start + np.where(fits, at, 0), np.where(fits, size[:, i], 0), length, i)
-                probes.append(np.where(fits, found, index[:, 0]))
-    return index, np.stack(probes, axis=1) if probes else index[:, :0]
+    index, probes = [], []
+    for n in range(1, edits + 1):
+        for shorter in range(n + 1):
+            length = lines.length - shorter
+            begin, size = segments(length, n)
+            cut = allowed(length, edits) == n
+            for i in range(n + 1):
+                # i edits at most lie left of segment i, and n - i right of it, in one view or the other.
+                for move in range(max(-i, shorter - (n - i)), min(i, shorter + (n - i)) + 1):
+                    at = begin[:, i] + move
+                    fits = cut & (at >= 0) & (at + size[:, i] <= lines.length)
+                    found = _signature(lines, lines.start + np.where(fits, at, 0), np.where(fits, size[:, i], 0), length, i)
+                    (probes if shorter or move else index).append((found, fits))
+
+    def per_line(columns: list) -> list[np.ndarray]:
+        found, fits = (np.stack(c, axis=1) for c in zip(*columns))
+        return [row[fit] for row, fit in zip(found, fits)]
+
+    return per_line(index), per_line(probes)
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -152,7 +159,7 @@ def within(a: str, b: str, edits: int) -> bool:
 def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
     """Per line: ``_id, text_key, number, line`` (its hash), ``index`` and ``probes``.
 
-    Lines that a batch had before, or that are too short to be cut, have no signatures.
+    Lines that a batch had before, or that are too short to be near others, have no signatures.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,7 +173,7 @@ def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
                 keys = lines.keys()
                 new = []
                 for key, length in zip(keys.tolist(), lines.length.tolist()):
-                    new.append(key not in seen and length > edits)
+                    new.append(key not in seen and length >= PER_EDIT)
                     seen.add(key)
                 yield pd.DataFrame({
                     "_id": part["_id"].to_numpy(object)[lines.text], "text_key": part["text_key"].to_numpy()[lines.text],
@@ -214,8 +221,9 @@ def _repeats(cluster: pd.DataFrame, edits: int) -> pd.DataFrame:
     content, length = cluster["content"].tolist(), cluster["content"].str.len().to_numpy()
     repeats = []
     for i in range(1, len(content)):
-        near = np.flatnonzero(np.abs(length[:i] - length[i]) <= edits)
-        if any(within(content[j], content[i], edits) for j in near):
+        reach = allowed(np.minimum(length[:i], length[i]), edits)
+        near = np.flatnonzero((reach > 0) & (np.abs(length[:i] - length[i]) <= reach))
+        if any(within(content[j], content[i], int(reach[j])) for j in near):
             repeats.append(i)
     return cluster.loc[repeats, ["line"]]
 
@@ -226,15 +234,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST, id_c
     rows = id_and_text(docs, id_col, text_col).withColumn("text_key", F.xxhash64("_text"))
     lines = restore_id(_described(rows, edits, least), docs, id_col).withColumnRenamed(id_col, "_id").checkpoint()
     place = F.struct("_id", "text_key", "number")
-    first = lines.groupBy("line").agg(F.min(place).alias("first"))
+    first = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     roots = component_edges(_meetings(lines)).select(F.col("src").alias("line"), F.col("dst").alias("cluster"))
     clusters = roots.unionByName(roots.select(F.col("cluster").alias("line"), "cluster").distinct()).checkpoint()
-    members = clusters.join(first, "line").join(_texts(rows, clusters, least), "line")
+    members = clusters.join(first.drop("n"), "line").join(_texts(rows, clusters, least), "line")
     members = members.select("cluster", "line", "content", F.col("first").alias("place"))
     near = in_parts(members, clusters, "cluster", "line").groupBy("cluster", "part").applyInPandas(
         lambda c: _repeats(c.assign(place=c["place"].map(_order)), edits), "line long").distinct()
-    found = lines.select("_id", "text_key", "number", "line").join(first, "line").join(
-        near.withColumn("near", F.lit(True)), "line", "left")
+    # A line that occurs once and is near to no earlier one needs no further look.
+    repeated = first.join(near.withColumn("near", F.lit(True)), "line", "left").where("n > 1 OR near").checkpoint()
+    found = join_totals(lines.select("_id", "text_key", "number", "line"), repeated, "line", "n")
     return found.where(F.col("near") | (place != F.col("first"))).groupBy("_id", "text_key").agg(
         F.collect_set("number").alias("numbers")).withColumnRenamed("_id", id_col)
 
@@ -249,8 +258,10 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAS
                           text_col: str = "text") -> DataFrame:
     """The documents, with repeated lines taken out of their texts."""
     gone = repeated_lines(docs, edits, least, id_col, text_col).select(
-        F.col(id_col).alias("_gone_id"), F.col("text_key").alias("_gone_key"), F.col("numbers").alias("_gone_numbers"))
-    same = F.col(id_col).eqNullSafe(F.col("_gone_id")) & (F.xxhash64(text_col) == F.col("_gone_key"))
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_gone_numbers", i.cast("long")))
-    text = F.when(F.col("_gone_numbers").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, same, "left").select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+        F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key"), "numbers")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    found = rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left")
+    old = F.col("doc")[text_col]
+    kept = F.filter(F.split(old, "\n", -1), lambda line, i: ~F.array_contains("numbers", i.cast("long")))
+    text = F.when(F.col("numbers").isNull(), old).otherwise(F.array_join(kept, "\n"))
+    return found.select(*[(text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
