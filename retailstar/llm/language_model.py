@@ -39,7 +39,7 @@ OUTPUTS = CLASSES * 32
 # Words with at least 1 / COMMON of all tokens are known to every task: there are at most COMMON.
 COMMON = 4_000_000
 # Training: words per truncated window, parallel streams, words per stretch, and rounds that share the stretches.
-STEPS, STREAMS = 16, 64
+STEPS, STREAMS = 16, 256
 STRETCH, ROUNDS = 64, 2
 # Characters of text that a task works on at a time; a longer text is taken alone.
 PART = 1 << 22
@@ -176,13 +176,19 @@ def _window_slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, starts:
     error[every, kind] -= 1
     slopes["c"], slopes["cb"] = h.T @ error, error.sum(0)
     back = error @ w["c"].T
-    words = w["w"].reshape(CLASSES, width, HIDDEN)[kind]
-    error = np.exp(_log_softmax(np.einsum("nwh,nh->nw", words, h) + w["wb"].reshape(CLASSES, width)[kind]))
-    error[every, goal - kind * width] -= 1
-    back += np.einsum("nw,nwh->nh", error, words)
-    for k in np.unique(kind):
-        rows, own = kind == k, slice(k * width, (k + 1) * width)
-        slopes["w"][own], slopes["wb"][own] = error[rows].T @ h[rows], error[rows].sum(0)
+    # Sorted by class, so that each class takes one product with its own words.
+    order = np.argsort(kind, kind="stable")
+    bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+    sorted_h, inside = h[order], np.empty((len(goal), width), np.float32)
+    present = [(slice(bounds[k], bounds[k + 1]), slice(k * width, (k + 1) * width)) for k in np.flatnonzero(np.diff(bounds))]
+    for rows, own in present:
+        np.dot(sorted_h[rows], w["w"][own].T, out=inside[rows])
+        inside[rows] += w["wb"][own]
+    error = np.exp(_log_softmax(inside))
+    error[every, (goal - kind * width)[order]] -= 1
+    for rows, own in present:
+        slopes["w"][own], slopes["wb"][own] = error[rows].T @ sorted_h[rows], error[rows].sum(0)
+        back[order[rows]] += error[rows] @ w["w"][own]
     back = back.reshape(steps, streams, HIDDEN)
     later = np.zeros((streams, HIDDEN), np.float32)
     inward = np.empty((steps, streams, 3 * HIDDEN), np.float32)
@@ -206,15 +212,19 @@ def _window_slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, starts:
 class Trainer:
     """Trains a copy of the weights on outputs that arrive in pieces."""
 
-    def __init__(self, weights: Weights, rate: float = 0.05):
+    def __init__(self, weights: Weights, rate: float = 0.1):
         self.weights = {k: v.copy() for k, v in weights.items()}
         self.squares = {k: np.full(s, 1e-3, np.float32) for k, s in SHAPES.items()}
         self.rate, self.seen = rate, 0
+        self.waiting = np.zeros(0, np.int32)
 
     def learn(self, outputs: np.ndarray, end: int) -> None:
-        """Adaptive gradient steps over a run of outputs, cut into parallel streams."""
+        """Adaptive gradient steps over a run of outputs, cut into parallel streams; what doesn't fill them waits."""
+        outputs = np.concatenate([self.waiting, outputs])
         streams = min(STREAMS, max(1, (len(outputs) - 1) // STEPS))
         length = (len(outputs) - 1) // streams
+        # The last word used is also what the first one waiting follows.
+        self.waiting = outputs[max(0, streams * length):]
         if length < 1:
             return
         inputs = outputs[:streams * length].reshape(streams, length).T
@@ -229,6 +239,11 @@ class Trainer:
                 self.weights[k] -= self.rate * slope / np.sqrt(self.squares[k])
             self.seen += window.size
 
+    def finish(self, end: int) -> None:
+        """Learn what still waits, in ever fewer streams."""
+        while len(self.waiting) > 1:
+            self.learn(self.waiting[:0], end)
+
 
 def run_states(w: Weights, inputs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The state before each token of each text, from the first token to the last."""
@@ -298,8 +313,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
             for batch in batches:
                 texts = batch["_text"].tolist()
                 for lo, hi in chunks(texts, PART):
-                    outputs, _ = vocabulary.find(tokens_of(texts[lo:hi])[0])
-                    trainer.learn(outputs[in_round(len(outputs), turn)], end)
+                    tokens, _ = tokens_of(texts[lo:hi])
+                    trainer.learn(vocabulary.find(tokens[in_round(len(tokens), turn)])[0], end)
+            trainer.finish(end)
             if trainer.seen:
                 yield pd.DataFrame({"values": [flatten(trainer.weights)], "seen": [float(trainer.seen)]})
 
