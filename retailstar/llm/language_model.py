@@ -179,11 +179,10 @@ def _window_slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, starts:
     # Sorted by class, so that each class takes one product with its own words.
     order = np.argsort(kind, kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    sorted_h, inside = h[order], np.empty((len(goal), width), np.float32)
+    sorted_h, inside = h[order], np.empty((len(goal), width), h.dtype)
     present = [(slice(bounds[k], bounds[k + 1]), slice(k * width, (k + 1) * width)) for k in np.flatnonzero(np.diff(bounds))]
     for rows, own in present:
-        np.dot(sorted_h[rows], w["w"][own].T, out=inside[rows])
-        inside[rows] += w["wb"][own]
+        inside[rows] = sorted_h[rows] @ w["w"][own].T + w["wb"][own]
     error = np.exp(_log_softmax(inside))
     error[every, (goal - kind * width)[order]] -= 1
     for rows, own in present:
