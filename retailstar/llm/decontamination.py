@@ -3,15 +3,17 @@
 Of every run of neighbouring k-grams of words only the one with the smallest
 hash is kept. Two texts that share a window of words share all its k-grams and
 so its smallest one: joining these few fingerprints finds every document with a
-shared window. Only such documents are then compared window by window.
+shared window. Only such documents are then compared window by window; a bit
+filter picks them out where they are read, so no text is shuffled.
 
 A window is ``WINDOW`` consecutive words of an item; a shorter item is one
 window of its own length, and each such length gets its own fingerprints. Words are
 runs of letters and digits, A-Z taken as a-z.
 
 Results depend on the text alone, so equal texts share them whatever their ids.
-Missing texts have no words; items without words occur nowhere. Other columns
-are ignored.
+Missing texts have no words; items without words occur nowhere. Words inside an
+item without an id count as shared, though the item can't be listed. Other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.key_filter import KeyFilter
 from retailstar.llm.rows import id_and_text, restore_id
 from retailstar.llm.words import ALPHANUMERIC, Words, chunks, find_words, grams
 
@@ -66,10 +69,15 @@ def windows(words: Words, length: int) -> list[np.ndarray]:
     return _by_text(words, hashes.view(np.int64), first)
 
 
-def _run(rows: DataFrame, hashed, lengths: Sequence[int]) -> DataFrame:
-    """``_id, n_words, _hashes``: for each row and window length, what ``hashed`` gives."""
+def _run(rows: DataFrame, hashed, lengths: Sequence[int], wanted: KeyFilter | None = None) -> DataFrame:
+    """``_id, _key, n_words, _hashes``: for each row and window length, what ``hashed`` gives.
+
+    With ``wanted``, only for rows whose hashed key it may hold, and for few of those that share a key.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if wanted is not None:
+                batch = batch[wanted.may_hold(batch["_hash"].to_numpy(np.int64))].drop_duplicates("_key")
             for lo, hi in chunks(batch["_text"]):
                 part = batch.iloc[lo:hi].reset_index(drop=True)
                 words = _words(part["_text"].tolist())
@@ -78,7 +86,7 @@ def _run(rows: DataFrame, hashed, lengths: Sequence[int]) -> DataFrame:
                     "_id": part["_id"], "_key": part["_key"], "n_words": np.diff(words.offsets),
                     "_hashes": [[{"length": n, "values": x} for n, x in zip(lengths, per)] for per in zip(*lists)]})
 
-    return rows.select("_id", "_key", "_text").mapInPandas(
+    return rows.select("_id", "_key", "_text", F.xxhash64("_key").alias("_hash")).mapInPandas(
         run, "_id string, _key string, n_words long, _hashes array<struct<length:int,values:array<bigint>>>")
 
 
@@ -91,7 +99,7 @@ def scan(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col
          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per document: id, ``n_words``, ``n_hit`` (words inside shared windows), sorted ``items`` (ids as text)
     and ``text_key`` (MD5 of the text)."""
-    items = id_and_text(benchmark, item_col, item_text_col).where("_id IS NOT NULL").withColumn("_key", F.lit(""))
+    items = id_and_text(benchmark, item_col, item_text_col).withColumn("_key", F.lit(""))
     sizes = _run(items, lambda words, n: [()] * (len(words.offsets) - 1), [WINDOW])
     # At most WINDOW different lengths.
     lengths = sorted(r[0] for r in sizes.where("n_words > 0").select(
@@ -109,10 +117,11 @@ def scan(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col
 
     rows = id_and_text(docs, id_col, text_col).withColumn("_key", F.md5(F.coalesce("_text", F.lit(""))))
     printed = _run(rows, fingerprints, lengths).checkpoint()
-    suspects = _exploded(printed).join(item_prints, ["length", "value"], "left_semi").select("_key").distinct()
-    texts = rows.join(suspects, "_key", "left_semi").dropDuplicates(["_key"])
-    hits = _exploded(_run(texts, windows, lengths)).join(item_windows, ["length", "value"]).select(
-        "_key", "length", "at", "item").checkpoint()
+    suspects = _exploded(printed).join(item_prints, ["length", "value"], "left_semi").select(
+        F.xxhash64("_key").alias("_hash"))
+    compared = _run(rows, windows, lengths, KeyFilter.build(suspects, "_hash"))
+    hits = _exploded(compared).join(item_windows, ["length", "value"]).select(
+        "_key", "length", "at", "item").distinct().checkpoint()
     covered = (
         hits.select("_key", "at", "length").distinct()
         .select("_key", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("word"))
@@ -132,6 +141,5 @@ def contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated."""
-    gone = scan(docs, benchmark, id_col, text_col).where(contaminated()).select(
-        F.col("text_key").alias("_gone_key")).distinct()
-    return docs.join(gone, F.md5(text_col) == F.col("_gone_key"), "left_anti")
+    gone = scan(docs, benchmark, id_col, text_col).where(contaminated()).select("text_key").distinct()
+    return docs.join(gone, F.md5(docs[text_col]) == gone["text_key"], "left_anti")
