@@ -24,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that repeat earlier ones go, and documents of which nothing else is left."""
-    shorter = line_dedup.remove_repeated_lines(docs.withColumn("_had_text", F.length(F.trim("text")) > 0))
-    kept = shorter.where(~F.coalesce("_had_text", F.lit(False)) | (F.length(F.trim("text")) > 0)).drop("_had_text")
+    had_text = "_had_text"
+    while had_text in docs.columns:
+        had_text += "_"
+    shorter = line_dedup.remove_repeated_lines(docs.withColumn(had_text, F.length(F.trim("text")) > 0))
+    kept = shorter.where(~F.coalesce(had_text, F.lit(False)) | (F.length(F.trim("text")) > 0)).drop(had_text)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
