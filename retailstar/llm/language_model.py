@@ -43,6 +43,8 @@ STEPS, STREAMS = 16, 256
 STRETCH, ROUNDS = 64, 2
 # Characters of text that a task works on at a time; a longer text is taken alone.
 PART = 1 << 22
+# Words scored at a time, few enough for their arrays to stay in the processor's cache.
+SCORED = 1 << 15
 
 
 @dataclass
@@ -129,82 +131,103 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _step(w: Weights, token: np.ndarray, state: np.ndarray):
-    """One step of the gated unit: new state, and what the way back needs."""
-    x, r = w["x"][token], state @ w["u"]
-    gates = _sigmoid(x[:, :2 * HIDDEN] + r[:, :2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    inner = r[:, 2 * HIDDEN:]
-    new = np.tanh(x[:, 2 * HIDDEN:] + reset * inner)
+# Arrays of units, gates and outputs have one column per word, so that sums over them run along whole rows.
+
+def _step(u: np.ndarray, x: np.ndarray, state: np.ndarray):
+    """One step of the gated unit from the recurrence ``u``, the words' inputs and the state: the new state, and what
+    the way back needs."""
+    r = u.T @ state
+    gates = _sigmoid(x[:2 * HIDDEN] + r[:2 * HIDDEN])
+    keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+    inner = r[2 * HIDDEN:]
+    new = np.tanh(x[2 * HIDDEN:] + reset * inner)
     return new + keep * (state - new), (keep, reset, inner, new)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _log_total(x: np.ndarray) -> np.ndarray:
+    """Logarithm of each column's sum of exponentials."""
+    top = x.max(0)
+    return top + np.log(np.exp(x - top).sum(0))
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Each column's probabilities, in place."""
+    x -= x.max(0)
+    np.exp(x, out=x)
+    x /= x.sum(0)
+    return x
+
+
+def _by_class(kind: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """An order that sorts words by class; per class that occurs, its place in that order and its outputs."""
+    order, width = np.argsort(kind.astype(np.uint8), kind="stable"), OUTPUTS // CLASSES
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(kind, minlength=CLASSES))])
+    return order, [(slice(bounds[k], bounds[k + 1]), slice(k * width, (k + 1) * width))
+                   for k in np.flatnonzero(np.diff(bounds))]
 
 
 def log_probabilities(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each target output after its state."""
+    """Natural log-probability of each target output after its state (one row per word)."""
     kind = targets // (OUTPUTS // CLASSES)
-    out = _log_softmax(states @ w["c"] + w["cb"])[np.arange(len(targets)), kind]
-    order = np.argsort(kind, kind="stable")
-    bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        rows = order[bounds[k]:bounds[k + 1]]
-        own = slice(k * (OUTPUTS // CLASSES), (k + 1) * (OUTPUTS // CLASSES))
-        inside = _log_softmax(states[rows] @ w["w"][own].T + w["wb"][own])
-        out[rows] += inside[np.arange(len(rows)), targets[rows] - own.start]
+    logits = w["c"].T @ states.T + w["cb"][:, None]
+    out = logits[kind, np.arange(len(targets))] - _log_total(logits)
+    order, present = _by_class(kind)
+    for place, own in present:
+        rows = order[place]
+        inside = w["w"][own] @ states[rows].T + w["wb"][own][:, None]
+        out[rows] += inside[targets[rows] - own.start, np.arange(len(rows))] - _log_total(inside)
     return out
 
 
 def _window_slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, starts: np.ndarray, state: np.ndarray):
     """Gradients of one truncated window (steps x streams), and the state after it."""
     steps, streams = inputs.shape
-    before, saved, states = [], [], []
+    x = np.ascontiguousarray(w["x"][inputs].transpose(0, 2, 1))
+    before, saved, states = [], [], np.empty((HIDDEN, steps, streams), np.float32)
     for t in range(steps):
-        state = np.where(starts[t][:, None], 0, state).astype(np.float32)
+        state = state * ~starts[t]
         before.append(state)
-        state, kept = _step(w, inputs[t], state)
+        state, kept = _step(w["u"], x[t], state)
         saved.append(kept)
-        states.append(state)
+        states[:, t] = state
     slopes = {k: np.zeros(s, np.float32) for k, s in SHAPES.items()}
-    h, goal = np.concatenate(states), targets.ravel()
+    h, goal = states.reshape(HIDDEN, -1), targets.ravel()
     width, every = OUTPUTS // CLASSES, np.arange(len(goal))
     kind = goal // width
-    error = np.exp(_log_softmax(h @ w["c"] + w["cb"]))
-    error[every, kind] -= 1
-    slopes["c"], slopes["cb"] = h.T @ error, error.sum(0)
-    back = error @ w["c"].T
+    error = _softmax(w["c"].T @ h + w["cb"][:, None])
+    error[kind, every] -= 1
+    slopes["c"], slopes["cb"] = h @ error.T, error.sum(1)
+    back = w["c"] @ error
     # Sorted by class, so that each class takes one product with its own words.
-    order = np.argsort(kind, kind="stable")
-    bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    sorted_h, inside = h[order], np.empty((len(goal), width), h.dtype)
-    present = [(slice(bounds[k], bounds[k + 1]), slice(k * width, (k + 1) * width)) for k in np.flatnonzero(np.diff(bounds))]
+    order, present = _by_class(kind)
+    sorted_h, inside, inner_back = h[:, order], np.empty((width, len(goal)), np.float32), np.empty_like(h)
     for rows, own in present:
-        inside[rows] = sorted_h[rows] @ w["w"][own].T + w["wb"][own]
-    error = np.exp(_log_softmax(inside))
-    error[every, (goal - kind * width)[order]] -= 1
+        inside[:, rows] = w["w"][own] @ sorted_h[:, rows] + w["wb"][own][:, None]
+    error = _softmax(inside)
+    error[(goal - kind * width)[order], every] -= 1
     for rows, own in present:
-        slopes["w"][own], slopes["wb"][own] = error[rows].T @ sorted_h[rows], error[rows].sum(0)
-        back[order[rows]] += error[rows] @ w["w"][own]
-    back = back.reshape(steps, streams, HIDDEN)
-    later = np.zeros((streams, HIDDEN), np.float32)
-    inward = np.empty((steps, streams, 3 * HIDDEN), np.float32)
+        slopes["w"][own], slopes["wb"][own] = error[:, rows] @ sorted_h[:, rows].T, error[:, rows].sum(1)
+        inner_back[:, rows] = w["w"][own].T @ error[:, rows]
+    back[:, order] += inner_back
+    back = back.reshape(HIDDEN, steps, streams)
+    later = np.zeros((HIDDEN, streams), np.float32)
+    inward = np.empty((3 * HIDDEN, steps, streams), np.float32)
+    recurrent = np.empty((3 * HIDDEN, streams), np.float32)
     for t in reversed(range(steps)):
         keep, reset, inner, new = saved[t]
-        d = back[t] + later
-        d_new = d * (1 - keep) * (1 - new ** 2)
-        d_keep = d * (before[t] - new) * keep * (1 - keep)
-        d_reset = d_new * inner * reset * (1 - reset)
-        inward[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        recurrent = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        slopes["u"] += before[t].T @ recurrent
-        later = np.where(starts[t][:, None], 0, d * keep + recurrent @ w["u"].T)
+        d = back[:, t] + later
+        d_new = d * (1 - keep) * (1 - new * new)
+        inward[:HIDDEN, t] = recurrent[:HIDDEN] = d * (before[t] - new) * keep * (1 - keep)
+        inward[HIDDEN:2 * HIDDEN, t] = recurrent[HIDDEN:2 * HIDDEN] = d_new * inner * reset * (1 - reset)
+        inward[2 * HIDDEN:, t] = d_new
+        recurrent[2 * HIDDEN:] = d_new * reset
+        slopes["u"] += before[t] @ recurrent.T
+        later = (d * keep + w["u"] @ recurrent) * ~starts[t]
     flat = inputs.ravel()
-    order = np.argsort(flat, kind="stable")
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
     first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    slopes["x"][flat[order][first]] = np.add.reduceat(inward.reshape(-1, 3 * HIDDEN)[order], first)
+    by_word = np.take(inward.reshape(3 * HIDDEN, -1), order, axis=1)
+    slopes["x"][flat[order][first]] = np.add.reduceat(by_word, first, axis=1).T
     return slopes, state
 
 
@@ -228,7 +251,7 @@ class Trainer:
             return
         inputs = outputs[:streams * length].reshape(streams, length).T
         targets = outputs[1:streams * length + 1].reshape(streams, length).T
-        state = np.zeros((streams, HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, streams), np.float32)
         for t in range(0, length, STEPS):
             window = inputs[t:t + STEPS]
             slopes, state = _window_slopes(self.weights, window, targets[t:t + STEPS], window == end, state)
@@ -249,12 +272,12 @@ def run_states(w: Weights, inputs: np.ndarray, starts: np.ndarray, lengths: np.n
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
     states = np.empty((len(inputs), HIDDEN), np.float32)
-    state = np.zeros((len(starts), HIDDEN), np.float32)
+    state = np.zeros((HIDDEN, len(starts)), np.float32)
     running = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
     for t, n in enumerate(running):
         at = starts[:n] + t
-        state, _ = _step(w, inputs[at], state[:n])
-        states[at] = state
+        state, _ = _step(w["u"], w["x"][inputs[at]].T, state[:, :n])
+        states[at] = state.T
     return states
 
 
@@ -272,8 +295,8 @@ def score_texts(w: Weights, vocabulary: Vocabulary, texts: Sequence[str | None])
     inputs[1:] = outputs[:-1]
     inputs[offsets[:-1]] = end_output
     states = run_states(w, inputs, offsets[:-1], lengths)
-    gained = np.concatenate([log_probabilities(w, states[lo:lo + 100_000], outputs[lo:lo + 100_000])
-                             for lo in range(0, len(tokens), 100_000)]) / np.log(10)
+    gained = np.concatenate([log_probabilities(w, states[lo:lo + SCORED], outputs[lo:lo + SCORED])
+                             for lo in range(0, len(tokens), SCORED)]) / np.log(10)
     known = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 1.0), 0.0)
     # Common words without an output of their own are rare to the model.
     gained += np.where(outputs == 0, known - np.log10(vocabulary.rare_total()), 0.0)
@@ -281,9 +304,11 @@ def score_texts(w: Weights, vocabulary: Vocabulary, texts: Sequence[str | None])
                          "common_log": np.bincount(text_of, known, len(texts)),
                          "model_log": np.bincount(text_of, gained, len(texts))})
     rest = counts < 0
-    pairs, n = np.unique(np.rec.fromarrays([text_of[rest], tokens[rest].view(np.int64)], names="text,word"),
-                         return_counts=True)
-    return sums, pd.DataFrame({"text": pairs["text"], "word": pairs["word"], "n": n})
+    text, word = text_of[rest], tokens[rest].view(np.int64)
+    order = np.lexsort((word, text))
+    text, word = text[order], word[order]
+    first = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(word, prepend=0) != 0))
+    return sums, pd.DataFrame({"text": text[first], "word": word[first], "n": np.diff(first, append=len(text))})
 
 
 def count_words(texts: DataFrame) -> DataFrame:
