@@ -1,4 +1,4 @@
-"""Shopping behaviour: visits of each customer, and products that the same customers buy."""
+"""Shopping behaviour: visits of each customer, what led to their orders, and products that the same customers buy."""
 
 from __future__ import annotations
 
@@ -71,3 +71,47 @@ def products_bought_together(fact_orders: DataFrame, dim_products: DataFrame) ->
                            f"product_{x}")
     lift = F.col("customers").cast("double") * everyone / (F.col("_a").cast("double") * F.col("_b"))
     return pairs.select("product_a", "product_b", "customers", lift.alias("lift"))
+
+
+def order_journeys(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """What each order's customer did in the shop since their previous order, and whether they had viewed the product.
+
+    ``orders`` are clean rows with ``rec_no``. An event belongs to its customer's first order at or after it; of
+    orders at the same time, to the one with the smallest ``rec_no``. Events find the next order within their hour
+    first. Only what is left over, summed per product, looks for it in the customer's later hours, so a window over
+    one customer grows with time, not with events.
+    """
+    hour = ["customer_id", "_day", "_hour"]
+    at = F.col("_at")
+    order = F.struct("order_id", "product_id", "rec_no")
+    known = F.col("customer_id").isNotNull()
+    first = orders.where(known).groupBy("customer_id", F.col("order_timestamp").alias("_at")).agg(
+        F.min_by(order, "rec_no").alias("_order"))
+    both = events.where(known).select(
+        "customer_id", F.col("event_timestamp").alias("_at"), F.col("product_id").alias("_product"),
+        F.coalesce(F.lower("event_type") == "view", F.lit(False)).alias("_view"), F.lit(None).cast(
+            first.schema["_order"].dataType).alias("_order"), F.lit(True).alias("_event")
+    ).unionByName(first.withColumn("_event", F.lit(False)), allowMissingColumns=True).select(
+        "*", F.to_date(at).alias("_day"), F.hour(at).alias("_hour"))
+    # Events come before orders of the same time.
+    onward = Window.partitionBy(*hour).orderBy("_at", F.col("_event").desc()).rowsBetween(0, Window.unboundedFollowing)
+    pieces = both.withColumn("_next", F.first("_order", ignorenulls=True).over(onward)).groupBy(
+        *hour, "_next", "_product", "_event").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.max("_view").alias("_view"))
+
+    later = Window.partitionBy("customer_id").orderBy("_day", "_hour").rowsBetween(1, Window.unboundedFollowing)
+    hours = first.groupBy("customer_id", F.to_date(at).alias("_day"), F.hour(at).alias("_hour")).agg(
+        F.min_by("_order", "_at").alias("_order"))
+    found = pieces.where("_event")
+    left = found.where("_next IS NULL").drop("_next")
+    coming = left.select(*hour).distinct().join(hours, hour, "full").withColumn(
+        "_next", F.first("_order", ignorenulls=True).over(later)).where("_next IS NOT NULL").drop("_order")
+    belonging = found.where("_next IS NOT NULL").unionByName(left.join(coming, hour))
+
+    none = orders.select("order_id", "rec_no", "customer_id", F.lit(0).alias("_n"), F.lit(False).alias("_viewed"))
+    viewed = F.coalesce(F.col("_view") & (F.col("_product") == F.col("_next.product_id")), F.lit(False))
+    return belonging.select(
+        "_next.order_id", "_next.rec_no", "customer_id", "_n", "_first", "_last", viewed.alias("_viewed")
+    ).unionByName(none, allowMissingColumns=True).groupBy("order_id", "rec_no", "customer_id").agg(
+        F.sum("_n").cast("bigint").alias("events"), F.min("_first").alias("first_event_at"),
+        F.max("_last").alias("last_event_at"), F.max("_viewed").alias("viewed_product")).drop("rec_no")

@@ -426,3 +426,17 @@ SELECT c.*, coalesce(e.events, 0) AS events, e.last_event_date
 FROM dim_customers c LEFT JOIN (
   SELECT customer_id, count(*) AS events, max(date_id) AS last_event_date FROM fact_events GROUP BY customer_id) e
   ON c.customer_id = e.customer_id"""
+
+# Events after the customer's order before this one, up to this one; of orders at the same time, the first record has them.
+ORDER_JOURNEYS_SQL = WAREHOUSE_CTES + """,
+turns AS (
+  SELECT customer_id, order_timestamp, min(rec_no) AS rec_no,
+         lag(order_timestamp) OVER (PARTITION BY customer_id ORDER BY order_timestamp) AS since
+  FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY customer_id, order_timestamp)
+SELECT o.order_id, o.customer_id, count(e.event_timestamp) AS events,
+       min(e.event_timestamp) AS first_event_at, max(e.event_timestamp) AS last_event_at,
+       coalesce(bool_or(lower(e.event_type) = 'view' AND e.product_id = o.product_id), false) AS viewed_product
+FROM clean_orders o LEFT JOIN turns t ON t.rec_no = o.rec_no AND t.customer_id = o.customer_id
+LEFT JOIN clean_events e ON e.customer_id = t.customer_id AND e.event_timestamp <= t.order_timestamp
+                        AND (t.since IS NULL OR e.event_timestamp > t.since)
+GROUP BY o.rec_no, o.order_id, o.customer_id"""

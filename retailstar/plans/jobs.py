@@ -541,6 +541,12 @@ def customer_sessions(spark: SparkSession, data_dir: str, gap: int = behaviour.S
     return behaviour.customer_sessions(_clean(spark, data_dir, "events", cleaning.default_specs()), gap)
 
 
+def order_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order, what its customer did in the shop since their previous order."""
+    specs = cleaning.default_specs()
+    return behaviour.order_journeys(_clean(spark, data_dir, "orders", specs), _clean(spark, data_dir, "events", specs))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who bought both products of a pair, and how far that exceeds chance."""
     checkpoint_dir(spark)

@@ -49,6 +49,24 @@ def test_sessions_end_after_a_longer_pause_only(spark):
                               (11, 0, 1, 1, False, True, False)}
 
 
+def test_events_belong_to_the_next_order_of_their_customer(spark):
+    def at(text):
+        return datetime.fromisoformat(f"2024-01-{text}")
+
+    orders = [(1, 10, 1, 5, at("02 10:30:00")), (2, 11, 1, 6, at("02 10:30:00")), (3, 12, 1, None, at("05 00:00:00")),
+              (4, 13, 2, 5, at("01 00:00:00")), (5, None, None, 5, at("09 00:00:00"))]
+    events = [(1, 5, "VIEW", at("01 23:00:00")), (1, 6, "view", at("02 10:30:00")), (1, 5, "search", at("02 10:00:00")),
+              (1, None, "view", at("02 10:30:01")), (1, 5, None, at("04 23:59:59")), (1, 5, "view", at("05 00:00:01")),
+              (2, 5, "view", at("03 00:00:00")), (None, 5, "view", at("01 00:00:00"))]
+    got = behaviour.order_journeys(
+        spark.createDataFrame(orders, "rec_no long, order_id long, customer_id long, product_id long, order_timestamp timestamp_ntz"),
+        spark.createDataFrame(events, "customer_id long, product_id long, event_type string, event_timestamp timestamp_ntz"))
+    assert {tuple(r) for r in got.collect()} == {
+        (10, 1, 3, at("01 23:00:00"), at("02 10:30:00"), True), (11, 1, 0, None, None, False),
+        (12, 1, 2, at("02 10:30:01"), at("04 23:59:59"), False), (13, 2, 0, None, None, False),
+        (None, None, 0, None, None, False)}
+
+
 def test_pairs_of_products_count_customers_once(spark):
     orders = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3), (None, 1), (3, 99)],
                                    "customer_id long, product_id long")

@@ -46,6 +46,7 @@ CASES.update({
     "duplicate_records": (jobs.duplicate_records, sql.DUPLICATE_RECORDS_SQL, False),
     "email_collision_groups": (jobs.email_collision_groups, sql.EMAIL_COLLISION_GROUPS_SQL, False),
     "late_event_report": (jobs.late_event_report, sql.LATE_EVENT_REPORT_SQL, False),
+    "order_journeys": (jobs.order_journeys, sql.ORDER_JOURNEYS_SQL, False),
     "reject_reasons": (jobs.reject_reasons, sql.REJECT_REASONS_SQL, False),
     "unpaid_orders_by_month": (jobs.unpaid_orders_by_month, sql.UNPAID_ORDERS_BY_MONTH_SQL, False),
     "repeat_buyers_by_month": (jobs.repeat_buyers_by_month, sql.REPEAT_BUYERS_BY_MONTH_SQL, False),
