@@ -8,10 +8,12 @@ collected before the caller acts.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators import behaviour, cleaning, history, reports, warehouse
+from retailstar.operators import behaviour, cleaning, forecast, history, reports, warehouse
 from retailstar.operators.rules import clean_records, kept_rows, tag_records
 from retailstar.session import checkpoint_dir, scratch_path
 from retailstar.sinks.files import write_reject_csv, write_table
@@ -547,6 +549,13 @@ def order_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.order_journeys(_clean(spark, data_dir, "orders", specs), _clean(spark, data_dir, "events", specs))
 
 
+def forecast_customer_orders(spark: SparkSession, data_dir: str, cutoff: date = forecast.CUTOFF,
+                             days: int = forecast.DAYS) -> DataFrame:
+    """How many orders each customer should place in the days after the cutoff, and how many they did."""
+    return forecast.forecast_orders(*[_table(spark, data_dir, name) for name in ("dim_customers", "fact_orders", "fact_events")],
+                                    cutoff, days)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who bought both products of a pair, and how far that exceeds chance."""
     checkpoint_dir(spark)
