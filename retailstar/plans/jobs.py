@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators import behaviour, cleaning, forecast, history, reports, warehouse
+from retailstar.operators import behaviour, cleaning, forecast, history, recommend, reports, warehouse
 from retailstar.operators.rules import clean_records, kept_rows, tag_records
-from retailstar.session import checkpoint_dir, scratch_path
+from retailstar.session import checkpoint_dir, scratch_path, ship_package
 from retailstar.sinks.files import write_reject_csv, write_table
 from retailstar.sinks.jdbc import CONNECTIONS
 from retailstar.sources.tables import read_source, read_sources, read_table
@@ -556,6 +556,13 @@ def forecast_customer_orders(spark: SparkSession, data_dir: str, cutoff: date =
                                     cutoff, days)
 
 
+def recommend_products(spark: SparkSession, data_dir: str, k: int = recommend.RECOMMENDATIONS) -> DataFrame:
+    """For every buyer, the products they haven't bought that go best with what they have bought."""
+    checkpoint_dir(spark)
+    ship_package(spark)
+    return recommend.recommend_products(_table(spark, data_dir, "fact_orders"), _table(spark, data_dir, "dim_products"), k)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who bought both products of a pair, and how far that exceeds chance."""
     checkpoint_dir(spark)
