@@ -7,8 +7,10 @@ characters than that only repeat when they are equal: ``Die.`` is not near ``The
 A line within ``n`` edits of another, cut into ``n + 1`` segments, shares at least one
 segment with it (the pigeonhole principle). Every line is indexed by its segments,
 with its length and the segment's number, and probes the indexes of all lengths in
-reach with those of its substrings that can still match. Lines that meet form
-clusters, and in each cluster a banded bit-parallel edit distance decides.
+reach with those of its substrings that can still match. Most lines that meet share
+little more than a phrase, so 64-bit sketches of all their character pairs first rule
+out what can't be near. The rest forms clusters, and in each cluster a banded
+bit-parallel edit distance decides.
 
 A line goes when it is near or equal to an earlier one; order is by id, then position.
 Blank lines always stay, since they part paragraphs.
@@ -25,7 +27,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from retailstar.llm.blocks import in_parts
 from retailstar.llm.key_filter import KeyFilter
@@ -37,6 +38,12 @@ from retailstar.operators.graph import component_edges
 EDITS = 2
 PER_EDIT = 30
 LEAST = 1
+# Sketch bits that an edit may change: a character takes part in two pairs, and a substitution replaces both.
+BITS_PER_EDIT = 4
+# Meetings up to this size are compared pair by pair in one array step.
+SMALL = 8
+# Larger meetings than two of these are compared block by block.
+MEETING_BLOCK = 5_000
 
 
 def allowed(length: np.ndarray, edits: int) -> np.ndarray:
@@ -68,6 +75,7 @@ class Lines:
         self.length = np.array([len(line) for line in self.lines], dtype=np.int64)
         self.start = np.cumsum(self.length) - self.length
         values = mix(points.astype(np.uint64) + _EXACT[0]) * _power_table(_BASE, len(points) + 1)[:len(points)]
+        self.points = points
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
         self.scale = _power_table(_INVERSE, len(points) + 1)
 
@@ -77,6 +85,12 @@ class Lines:
     def keys(self) -> np.ndarray:
         return self.hash(self.start, self.length).view(np.int64)
 
+    def sketches(self) -> np.ndarray:
+        """Per line 64 bits: whether the character pairs that fall to each are odd in number."""
+        pairs = self.points[:-1].astype(np.uint64) << np.uint64(32) | self.points[1:]
+        odd = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << (mix(pairs) & np.uint64(63))))
+        return odd[self.start + np.maximum(self.length - 1, 0)] ^ odd[self.start]
+
 
 def _signature(lines: Lines, start: np.ndarray, size: np.ndarray, length: np.ndarray, nth: int) -> np.ndarray:
     own = mix(length.astype(np.uint64) * np.uint64(64) + np.uint64(nth + 1))
@@ -157,7 +171,7 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
-    """Per line: ``_id, text_key, number, line`` (its hash), ``index`` and ``probes``.
+    """Per line: ``_id, text_key, number, line`` (its hash), ``sketch``, ``index`` and ``probes``.
 
     Lines that a batch had before, or that are too short to be near others, have no signatures.
     """
@@ -177,23 +191,82 @@ def _described(rows: DataFrame, edits: int, least: int) -> DataFrame:
                     seen.add(key)
                 yield pd.DataFrame({
                     "_id": part["_id"].to_numpy(object)[lines.text], "text_key": part["text_key"].to_numpy()[lines.text],
-                    "number": lines.number, "line": keys, "index": [x if n else None for x, n in zip(index, new)],
+                    "number": lines.number, "line": keys, "sketch": lines.sketches().view(np.int64),
+                    "index": [x if n else None for x, n in zip(index, new)],
                     "probes": [x if n else None for x, n in zip(probes, new)]})
 
     return rows.mapInPandas(
-        run, "_id string, text_key long, number long, line long, index array<bigint>, probes array<bigint>")
+        run, "_id string, text_key long, number long, line long, sketch long, index array<bigint>, probes array<bigint>")
+
+
+def _connected(line: np.ndarray, sketch: np.ndarray, edits: int) -> np.ndarray:
+    """Pairs that connect all lines whose sketches leave it possible that they are near."""
+    group, found = np.arange(len(line)), []
+    for i in range(1, len(line)):
+        near = group[:i][np.bitwise_count(sketch[:i] ^ sketch[i]) <= BITS_PER_EDIT * edits]
+        if len(near):
+            for other in near[:1] if (near == near[0]).all() else np.unique(near):
+                found.append((i, other))
+                group[group == other] = i
+            group[i] = i
+    return line[np.array(found, dtype=np.int64).reshape(-1, 2)]
+
+
+def _met(rows: pd.DataFrame, edits: int, block: int = MEETING_BLOCK) -> pd.DataFrame:
+    """Links ``src, dst`` between lines of the same signature, whose rows follow each other.
+
+    The lines of a very large meeting are returned as links to themselves, with its ``signature``.
+    """
+    key, line = rows["signature"].to_numpy(), rows["line"].to_numpy()
+    again = np.zeros(len(key), dtype=bool)
+    again[1:] = (key[1:] == key[:-1]) & (line[1:] == line[:-1])
+    rows, key, line = rows[~again], key[~again], line[~again]
+    sketch = rows["sketch"].to_numpy().view(np.uint64)
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    counts = np.diff(starts, append=len(key))
+    small = np.repeat(counts <= SMALL, counts)
+    found = []
+    for step in range(1, SMALL):
+        a = np.flatnonzero(small[step:] & (key[step:] == key[:-step]))
+        a = a[np.bitwise_count(sketch[a] ^ sketch[a + step]) <= BITS_PER_EDIT * edits]
+        found.append(pd.DataFrame({"signature": 0, "src": line[a], "dst": line[a + step], "sketch": 0}))
+    for lo, n in zip(starts[counts > SMALL], counts[counts > SMALL]):
+        if n > 2 * block:
+            own = line[lo:lo + n]
+            found.append(pd.DataFrame({"signature": key[lo], "src": own, "dst": own, "sketch": sketch[lo:lo + n].view(np.int64)}))
+        else:
+            pairs = _connected(line[lo:lo + n], sketch[lo:lo + n], edits)
+            found.append(pd.DataFrame({"signature": 0, "src": pairs[:, 0], "dst": pairs[:, 1], "sketch": 0}))
+    return pd.concat(found)
 
 
-def _meetings(lines: DataFrame) -> DataFrame:
-    """Links from lines to one that is indexed under a signature of theirs: ``src, dst``."""
-    def role(column: str, indexed: bool) -> DataFrame:
-        signature = F.explode(column).alias("signature")
-        return lines.where(f"{column} IS NOT NULL").select(signature, "line", F.lit(indexed).alias("indexed"))
+def _meetings(lines: DataFrame, edits: int) -> DataFrame:
+    """Links ``src, dst`` that connect lines which share a signature and may be near."""
+    block = MEETING_BLOCK
 
-    met = role("index", True).unionByName(role("probes", False))
-    hub = F.min(F.when(F.col("indexed"), F.col("line"))).over(Window.partitionBy("signature"))
-    return met.withColumn("hub", hub).where("hub <> line").select(
-        F.col("line").alias("src"), F.col("hub").alias("dst")).distinct()
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = []
+        for batch in batches:
+            # The last signature may go on in the next batch.
+            last = int(np.searchsorted(batch["signature"].to_numpy(), batch["signature"].iloc[-1]))
+            if last or (kept and kept[0]["signature"].iloc[0] != batch["signature"].iloc[0]):
+                yield _met(pd.concat([*kept, batch.iloc[:last]]), edits, block)
+                kept = []
+            kept.append(batch.iloc[last:])
+        if kept:
+            yield _met(pd.concat(kept), edits, block)
+
+    def part(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = _connected(rows["line"].to_numpy(), rows["sketch"].to_numpy().view(np.uint64), edits)
+        return pd.DataFrame({"src": pairs[:, 0], "dst": pairs[:, 1]})
+
+    signed = [lines.where(f"{c} IS NOT NULL").select(F.explode(c).alias("signature"), "line", "sketch") for c in ("index", "probes")]
+    met = signed[0].unionByName(signed[1]).repartition("signature").sortWithinPartitions("signature", "line").mapInPandas(
+        run, "signature long, src long, dst long, sketch long").checkpoint()
+    large = met.where("src = dst").select("signature", F.col("src").alias("line"), "sketch")
+    return met.where("src <> dst").select("src", "dst").unionByName(
+        in_parts(large, large, "signature", "line", block).groupBy("signature", "part").applyInPandas(
+            part, "src long, dst long")).distinct()
 
 
 def _texts(rows: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
@@ -219,10 +292,11 @@ def _repeats(cluster: pd.DataFrame, edits: int) -> pd.DataFrame:
     """The lines of a part of a cluster that lie within reach of an earlier one."""
     cluster = cluster.sort_values("place", ignore_index=True)
     content, length = cluster["content"].tolist(), cluster["content"].str.len().to_numpy()
-    repeats = []
+    sketch, repeats = Lines(content, 1).sketches(), []
     for i in range(1, len(content)):
         reach = allowed(np.minimum(length[:i], length[i]), edits)
-        near = np.flatnonzero((reach > 0) & (np.abs(length[:i] - length[i]) <= reach))
+        near = np.flatnonzero((reach > 0) & (np.abs(length[:i] - length[i]) <= reach) & (
+            np.bitwise_count(sketch[:i] ^ sketch[i]) <= BITS_PER_EDIT * reach))
         if any(within(content[j], content[i], int(reach[j])) for j in near):
             repeats.append(i)
     return cluster.loc[repeats, ["line"]]
@@ -235,7 +309,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST, id_c
     lines = restore_id(_described(rows, edits, least), docs, id_col).withColumnRenamed(id_col, "_id").checkpoint()
     place = F.struct("_id", "text_key", "number")
     first = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    roots = component_edges(_meetings(lines)).select(F.col("src").alias("line"), F.col("dst").alias("cluster"))
+    roots = component_edges(_meetings(lines, edits)).select(F.col("src").alias("line"), F.col("dst").alias("cluster"))
     clusters = roots.unionByName(roots.select(F.col("cluster").alias("line"), "cluster").distinct()).checkpoint()
     members = clusters.join(first.drop("n"), "line").join(_texts(rows, clusters, least), "line")
     members = members.select("cluster", "line", "content", F.col("first").alias("place"))
