@@ -38,6 +38,7 @@ from retailstar.llm.blocks import in_parts
 from retailstar.llm.rows import id_and_text
 from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
+from retailstar.session import scratch_path
 
 CELLS = 64
 FINE_CELLS = 1024
@@ -414,8 +415,11 @@ def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col:
 
     Texts without words stay.
     """
-    # Numbers hold only for one written copy; ids may be missing or repeated.
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    # Numbers hold only for one written copy; ids may be missing or repeated. Parquet compresses the texts, unlike a
+    # checkpoint, and lets later steps read single columns.
+    path = scratch_path(docs.sparkSession, "numbered-texts")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
     groups = near_groups(rows, k, percent, "_row", text_col).select("_row", "component_id")
     place = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
     first = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(
