@@ -42,3 +42,12 @@ def test_top_buyers_never_joins_two_facts(spark, small_dir):
     plan = physical_plan(jobs.top_buyers_last_activity(spark, small_dir))
     # Orders and events are each aggregated per customer before any join.
     assert plan.count("HashAggregate(keys=[customer_id") >= 2
+
+
+def assert_records_are_hashed(plan):
+    # Sorting whole records would take memory in proportion to their width.
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reject_rates_sort_no_records(spark, small_dir):
+    assert_records_are_hashed(physical_plan(jobs.reject_rate_by_file(spark, small_dir)))
