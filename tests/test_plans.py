@@ -51,3 +51,7 @@ def assert_records_are_hashed(plan):
 
 def test_reject_rates_sort_no_records(spark, small_dir):
     assert_records_are_hashed(physical_plan(jobs.reject_rate_by_file(spark, small_dir)))
+
+
+def test_reject_reasons_sort_no_records(spark, small_dir):
+    assert_records_are_hashed(physical_plan(jobs.reject_reasons(spark, small_dir)))
