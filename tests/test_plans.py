@@ -55,3 +55,7 @@ def test_reject_rates_sort_no_records(spark, small_dir):
 
 def test_reject_reasons_sort_no_records(spark, small_dir):
     assert_records_are_hashed(physical_plan(jobs.reject_reasons(spark, small_dir)))
+
+
+def test_reject_summary_sorts_no_records(spark, small_dir):
+    assert_records_are_hashed(physical_plan(jobs.reject_summary(spark, small_dir)))
