@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retailstar.session import scratch_path
+
 SESSION_GAP_SECONDS = 1800
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once for all that read it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def customer_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per visit: a pause of more than ``gap`` seconds between a customer's events starts a new one.
 
@@ -28,9 +37,9 @@ def customer_sessions(events: DataFrame, gap: int = SESSION_GAP_SECONDS) -> Data
         .withColumn("_stretch", F.sum("_after_pause").over(within))
     )
     stretch = [*hour, "_stretch"]
-    pieces = marked.groupBy(*stretch, "product_id").agg(
+    pieces = _stored(marked.groupBy(*stretch, "product_id").agg(
         F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_events"),
-        *[F.max(F.coalesce(kind == name, F.lit(False))).alias(f"_{name}") for name in ("view", "add_to_cart", "purchase")])
+        *[F.max(F.coalesce(kind == name, F.lit(False))).alias(f"_{name}") for name in ("view", "add_to_cart", "purchase")]), "visit-pieces")
 
     over_hours = Window.partitionBy("customer_id").orderBy("_from")
     starts = F.coalesce(F.col("_from") > F.col("_before") + pause, F.lit(True))

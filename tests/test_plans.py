@@ -59,3 +59,7 @@ def test_reject_reasons_sort_no_records(spark, small_dir):
 
 def test_reject_summary_sorts_no_records(spark, small_dir):
     assert_records_are_hashed(physical_plan(jobs.reject_summary(spark, small_dir)))
+
+
+def test_sessions_clean_the_events_once(spark, small_dir):
+    assert "shop_events" not in physical_plan(jobs.customer_sessions(spark, small_dir))
