@@ -94,6 +94,7 @@ def order_journeys(orders: DataFrame, events: DataFrame) -> DataFrame:
     at = F.col("_at")
     order = F.struct("order_id", "product_id", "rec_no")
     known = F.col("customer_id").isNotNull()
+    orders = _stored(orders.select("order_id", "product_id", "rec_no", "customer_id", "order_timestamp"), "journey-orders")
     first = orders.where(known).groupBy("customer_id", F.col("order_timestamp").alias("_at")).agg(
         F.min_by(order, "rec_no").alias("_order"))
     both = events.where(known).select(
@@ -102,19 +103,20 @@ def order_journeys(orders: DataFrame, events: DataFrame) -> DataFrame:
             first.schema["_order"].dataType).alias("_order"), F.lit(True).alias("_event")
     ).unionByName(first.withColumn("_event", F.lit(False)), allowMissingColumns=True).select(
         "*", F.to_date(at).alias("_day"), F.hour(at).alias("_hour"))
-    # Events come before orders of the same time.
-    onward = Window.partitionBy(*hour).orderBy("_at", F.col("_event").desc()).rowsBetween(0, Window.unboundedFollowing)
-    pieces = both.withColumn("_next", F.first("_order", ignorenulls=True).over(onward)).groupBy(
-        *hour, "_next", "_product", "_event").agg(
+    # From the latest back, since a frame that reaches to the end is worked out anew for each row. Events come before
+    # orders of the same time.
+    onward = Window.partitionBy(*hour).orderBy(F.desc("_at"), "_event").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = both.withColumn("_next", F.last("_order", ignorenulls=True).over(onward)).where("_event").groupBy(
+        *hour, "_next", "_product").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.max("_view").alias("_view"))
 
-    later = Window.partitionBy("customer_id").orderBy("_day", "_hour").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("customer_id").orderBy(F.desc("_day"), F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = first.groupBy("customer_id", F.to_date(at).alias("_day"), F.hour(at).alias("_hour")).agg(
         F.min_by("_order", "_at").alias("_order"))
-    found = pieces.where("_event")
+    found = _stored(pieces, "journey-pieces")
     left = found.where("_next IS NULL").drop("_next")
     coming = left.select(*hour).distinct().join(hours, hour, "full").withColumn(
-        "_next", F.first("_order", ignorenulls=True).over(later)).where("_next IS NOT NULL").drop("_order")
+        "_next", F.last("_order", ignorenulls=True).over(later)).where("_next IS NOT NULL").drop("_order")
     belonging = found.where("_next IS NOT NULL").unionByName(left.join(coming, hour))
 
     none = orders.select("order_id", "rec_no", "customer_id", F.lit(0).alias("_n"), F.lit(False).alias("_viewed"))

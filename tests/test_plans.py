@@ -63,3 +63,10 @@ def test_reject_summary_sorts_no_records(spark, small_dir):
 
 def test_sessions_clean_the_events_once(spark, small_dir):
     assert "shop_events" not in physical_plan(jobs.customer_sessions(spark, small_dir))
+
+
+def test_journeys_clean_once_and_look_back(spark, small_dir):
+    plan = physical_plan(jobs.order_journeys(spark, small_dir))
+    assert "shop_" not in plan
+    # A frame that reaches to the end is worked out anew for each row.
+    assert "unboundedfollowing" not in plan
