@@ -54,6 +54,11 @@ def forecast_orders(customers: DataFrame, orders: DataFrame, events: DataFrame,
     learn from, every forecast is the least one. Orders and events are counted per customer where they are read.
     """
     spark, before = orders.sparkSession, F.col("date_id") < F.lit(cutoff)
+    # Both are read for the past, for the present and for the first day.
+    dated = scratch_path(spark, "dated-facts")
+    for name, facts in (("orders", orders), ("events", events)):
+        facts.select("customer_id", "date_id").write.parquet(f"{dated}/{name}")
+    orders, events = spark.read.parquet(f"{dated}/orders"), spark.read.parquet(f"{dated}/events")
     learnt_from = cutoff - timedelta(days)
     first_day = orders.where(before).agg(F.min("date_id")).first()[0] or learnt_from
     path = scratch_path(spark, "order-history")

@@ -70,3 +70,8 @@ def test_journeys_clean_once_and_look_back(spark, small_dir):
     assert "shop_" not in plan
     # A frame that reaches to the end is worked out anew for each row.
     assert "unboundedfollowing" not in plan
+
+
+def test_forecasts_clean_orders_and_events_once(spark, small_dir):
+    plan = physical_plan(jobs.forecast_customer_orders(spark, small_dir))
+    assert "shop_orders" not in plan and "shop_events" not in plan
