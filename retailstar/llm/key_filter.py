@@ -9,6 +9,7 @@ the filter lets more rows through, never fewer than wanted.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,15 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """False where a key (a signed 64-bit integer) was surely not among those of the filter."""
         return (self.bits[keys & (WORDS - 1)] >> ((keys >> 20) & 63)) & 1 == 1
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` without those whose ``column`` is in ``keys``; only rows that may be there are shuffled."""
+    hashed = F.xxhash64(column)
+    filter_ = KeyFilter.build(keys.select(hashed.alias("key")), "key")
+
+    @F.pandas_udf("boolean")
+    def may_hold(found: pd.Series) -> pd.Series:
+        return pd.Series(filter_.may_hold(found.to_numpy(np.int64)))
+
+    return rows.where(~may_hold(hashed)).unionByName(rows.where(may_hold(hashed)).join(keys, column, "left_anti"))

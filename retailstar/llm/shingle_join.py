@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.blocks import in_parts
+from retailstar.llm.key_filter import KeyFilter, drop_keys
 from retailstar.llm.rows import id_and_text
 from retailstar.llm.words import SPACED, Words, chunks, find_words, grams, mix
 from retailstar.operators.graph import component_edges
@@ -339,10 +340,29 @@ def _not_ruled_out(pairs: DataFrame, fine: DataFrame, percent: int) -> DataFrame
     return pairs.join(a, "src", "left").join(b, "dst", "left").mapInPandas(run, "src long, dst long")
 
 
+def _met(described: DataFrame) -> DataFrame:
+    """``key, set_id, size, point`` for the keys at which different sets may meet.
+
+    Most n-grams occur in one set only. They are found by keys alone, so that few points are moved.
+    """
+    rows = described.where("keys IS NOT NULL")
+    shared = rows.select(F.explode("keys").alias("key"), "set_id").groupBy("key").agg(
+        F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+    filter_ = KeyFilter.build(shared, "key")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = np.concatenate([np.zeros(0, np.int64), *batch["keys"]])
+            owner = np.repeat(np.arange(len(batch)), batch["keys"].map(len))
+            met = filter_.may_hold(keys)
+            yield batch[["set_id", "size", "point"]].iloc[owner[met]].assign(key=keys[met])
+
+    return rows.select("set_id", "size", "point", "keys").mapInPandas(run, "key long, set_id long, size long, point binary")
+
+
 def _candidates(described: DataFrame, percent: int) -> DataFrame:
     """Links ``src, dst`` between sets that may be similar."""
-    met = described.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "set_id", "size", "point")
-    found = _links(met, percent, CELLS).checkpoint()
+    found = _links(_met(described), percent, CELLS).checkpoint()
     fine = described.where("fine IS NOT NULL").select("set_id", "size", "fine").dropDuplicates(["set_id"])
     pairs = _not_ruled_out(found.where("src <> dst").select("src", "dst"), fine, percent)
     again = found.where("src = dst").join(fine, F.col("src") == F.col("set_id")).select(
@@ -378,23 +398,28 @@ def near_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "d
     Two texts are linked when they share at least ``percent`` of all their distinct runs of ``k`` words.
     """
     rows = id_and_text(docs, id_col, text_col).withColumn("text_key", F.xxhash64("_text"))
-    described = _described(rows, k, percent).checkpoint()
+    # Parquet compresses the points, unlike a checkpoint, and lets later steps read single columns.
+    path = scratch_path(docs.sparkSession, "described-texts")
+    _described(rows, k, percent).write.parquet(path)
+    described = docs.sparkSession.read.parquet(path)
     clusters = component_edges(_candidates(described, percent))
     clusters = clusters.select(F.col("src").alias("set_id"), F.col("dst").alias("cluster")).unionByName(
         clusters.select(F.col("dst").alias("set_id"), F.col("dst").alias("cluster")).distinct())
     # One text for each set in a cluster.
-    wanted = described.join(clusters, "set_id").groupBy("set_id", "cluster").agg(F.min("text_key").alias("text_key"))
+    wanted = described.join(clusters, "set_id").groupBy("set_id", "cluster").agg(
+        F.min("text_key").alias("text_key")).checkpoint()
+    filter_ = KeyFilter.build(wanted, "text_key")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[filter_.may_hold(batch["text_key"].to_numpy(np.int64))].drop_duplicates("text_key")
             for lo, hi in chunks(batch["_text"]):
                 part = batch.iloc[lo:hi].reset_index(drop=True)
                 hashes, offsets, _ = shingle_sets(_words(part["_text"].tolist()), k)
-                yield part[["set_id", "cluster"]].assign(
-                    hashes=[hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])
+                yield part[["text_key"]].assign(hashes=[hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])])
 
-    members = rows.join(wanted, "text_key").dropDuplicates(["set_id"]).select("_text", "set_id", "cluster").mapInPandas(
-        sets, "set_id long, cluster long, hashes binary")
+    members = rows.select("_text", "text_key").mapInPandas(sets, "text_key long, hashes binary").join(
+        wanted, "text_key").dropDuplicates(["set_id"]).select("set_id", "cluster", "hashes")
     found = in_parts(members, clusters, "cluster", "set_id").groupBy("cluster", "part").applyInPandas(
         lambda c: _groups(c, percent), "set_id long, group long")
     # Groups of different parts are one where they share a member.
@@ -418,10 +443,11 @@ def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, id_col:
     # Numbers hold only for one written copy; ids may be missing or repeated. Parquet compresses the texts, unlike a
     # checkpoint, and lets later steps read single columns.
     path = scratch_path(docs.sparkSession, "numbered-texts")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     rows = docs.sparkSession.read.parquet(path)
     groups = near_groups(rows, k, percent, "_row", text_col).select("_row", "component_id")
     place = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "_row")
     first = groups.join(rows.select("_row", id_col), "_row").groupBy("component_id").agg(
         F.min(place).alias("first"))
-    return rows.join(first.select(F.col("first._row").alias("_row")), "_row", "left_semi").drop("_row")
+    others = groups.join(first, "component_id").where("_row <> first._row").select("_row").checkpoint()
+    return drop_keys(rows, others, "_row").drop("_row")
