@@ -47,6 +47,13 @@ def test_changes_compare_all_columns(spark):
     assert [tuple(r) for r in versions.changes({}, table((1, None, 1)), {"t": "k"}).collect()] == [("t", 1, 1, 0, 0)]
 
 
+def test_changes_move_hashes_and_see_a_value_change_places(spark):
+    old, new = (spark.createDataFrame([r], "k long, v string, w string") for r in ((1, "x", None), (1, None, "x")))
+    got = versions.changes({"t": old}, {"t": new}, {"t": "k"})
+    assert [tuple(r) for r in got.collect()] == [("t", 1, 0, 1, 0)]
+    assert "struct" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_loads_are_published_whole_and_a_bad_one_is_not(spark, scratch):
     raw, root = source_frames(spark), os.path.join(scratch, "published")
     first = {r.table_name: r for r in pipeline.publish_warehouse(spark, raw, root, os.path.join(scratch, "w1")).collect()}
