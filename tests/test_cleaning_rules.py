@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import source_frames
-from retailstar.operators import cleaning, reports, warehouse
+from retailstar.operators import cleaning, reports, rules, warehouse
 
 
 @pytest.fixture(scope="module")
@@ -174,3 +174,10 @@ def test_partitioning_does_not_change_results(raw):
         a = cleaning.tag_records(raw[s], specs[s]).drop("_bad")
         b = cleaning.tag_records(raw[s].repartition(5), specs[s]).drop("_bad")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_first_records_are_joined_as_bits(spark):
+    records = spark.range(640).select(F.col("id").alias(rules.ORD), F.floor(F.col("id") / 2).alias("k"))
+    bits, same_span, is_first = rules._firsts(records, F.col("k"), ())
+    assert bits.count() == 640 // rules.SPAN
+    assert sorted(r[0] for r in records.join(bits, same_span & is_first, "left_semi").collect()) == list(range(0, 640, 2))
