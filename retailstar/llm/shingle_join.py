@@ -49,6 +49,7 @@ FAN = 32
 # Frequencies are known for n-grams and words that make up at least this part of all: there are no
 # more of them than its inverse.
 COMMON_SHINGLE, COMMON_WORD = 1e-6, 1e-5
+SHARES = {0: COMMON_SHINGLE, 1: COMMON_WORD}
 # Meetings up to this size are compared pair by pair in one array step.
 SMALL = 8
 
@@ -232,27 +233,36 @@ def _large(sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * sizes > percent * LARGE
 
 
+def _often(texts: Sequence[str | None], k: int) -> Iterator[pd.DataFrame]:
+    """Counts of what is common among the n-grams (kind 0) and words (kind 1) of these texts, and how many there are."""
+    found: dict[int, list[np.ndarray]] = {kind: [np.zeros(0, np.uint64)] for kind in SHARES}
+    for lo, hi in chunks(texts):
+        # Only hashes outlive their chunk: all else that is known of its words takes far more memory.
+        words = _words(texts[lo:hi])
+        found[0].append(shingle_sets(words, k)[0])
+        found[1].append(words.hashes)
+    for kind, share in SHARES.items():
+        hashes = np.concatenate(found.pop(kind))
+        hashes.sort()
+        # What has this share of all has it in at least one batch; single finds say little.
+        least = max(int(np.ceil(share * len(hashes))), 2)
+        often = np.unique(hashes[least - 1:][hashes[least - 1:] == hashes[:max(len(hashes) - least + 1, 0)]])
+        n = np.searchsorted(hashes, often, "right") - np.searchsorted(hashes, often)
+        yield pd.DataFrame({"kind": kind, "hash": np.append(often.view(np.int64), 0),
+                            "n": np.append(n, 0), "total": np.append(0 * n, len(hashes))})
+
+
 def _frequencies(rows: DataFrame, k: int) -> tuple[Frequencies, Frequencies]:
     """Counts of the common n-grams (in how many texts) and of the common words."""
-    shares = {0: COMMON_SHINGLE, 1: COMMON_WORD}
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["_text"].tolist()
-            found = [_words(texts[lo:hi]) for lo, hi in chunks(texts)]
-            for kind, parts in ((0, [shingle_sets(w, k)[0] for w in found]), (1, [w.hashes for w in found])):
-                hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
-                names, n = np.unique(hashes, return_counts=True)
-                # What has this share of all has it in at least one batch; single finds say little.
-                often = (n > 1) & (n >= shares[kind] * len(hashes))
-                yield pd.DataFrame({"kind": kind, "hash": np.append(names[often].view(np.int64), 0),
-                                    "n": np.append(n[often], 0), "total": np.append(0 * n[often], len(hashes))})
+            yield from _often(batch["_text"].tolist(), k)
 
     counted = rows.select("_text").mapInPandas(run, "kind int, hash long, n long, total long").groupBy(
         "kind", "hash").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
     totals = {r["kind"]: r["total"] for r in counted.groupBy("kind").agg(F.sum("total").alias("total")).collect()}
     out = []
-    for kind, share in shares.items():
+    for kind, share in SHARES.items():
         least = max(share * totals.get(kind, 0), 1)
         common = counted.where((F.col("kind") == kind) & (F.col("n") >= least)).select("hash", "n").toPandas()
         out.append(Frequencies(common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)))

@@ -79,7 +79,7 @@ def encode(text: str | None) -> bytes:
     return text.encode("utf-8") if isinstance(text, str) else b""
 
 
-def chunks(texts: Sequence[str | None], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str | None], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``size`` characters; a longer text is a range of its own."""
     first = total = 0
     for i, text in enumerate(texts):
