@@ -181,3 +181,15 @@ def test_first_records_are_joined_as_bits(spark):
     bits, same_span, is_first = rules._firsts(records, F.col("k"), ())
     assert bits.count() == 640 // rules.SPAN
     assert sorted(r[0] for r in records.join(bits, same_span & is_first, "left_semi").collect()) == list(range(0, 640, 2))
+
+
+def test_first_record_among_far_apart_ones(spark):
+    far = 3 << rules.STRETCH_DIGITS
+    rows = [(n, key, "5", "2024-01-01 00:00:00") for n, key in
+            [(far, "a"), (7, "a"), (far + 1, "b"), (2 * far, "b"), (9, None), (far + 2, None), (8, "a")]]
+    raw = spark.createDataFrame(rows, "rec_no long, event_id string, customer_id string, event_timestamp string")
+    raw = raw.selectExpr("*", "'1' AS product_id", "'view' AS event_type")
+    spec = cleaning.events_spec()
+    kept = rules.tag_records(raw, spec).where(F.col("reason_code").isNull())
+    assert sorted(r.rec_no for r in kept.collect()) == [7, 9, far + 1]
+    assert sorted(r.rec_no for r in rules.clean_records(raw, spec).collect()) == [7, 9, far + 1]

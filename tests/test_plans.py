@@ -61,6 +61,14 @@ def test_reject_summary_sorts_no_records(spark, small_dir):
     assert_records_are_hashed(physical_plan(jobs.reject_summary(spark, small_dir)))
 
 
+@pytest.mark.parametrize("name", ["reject_reasons"])
+def test_first_records_are_found_in_many_tasks(spark, small_dir, name):
+    plan = physical_plan(getattr(jobs, name)(spark, small_dir))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(_k#" in line]
+    # Adaptive execution merges the partitions of any other shuffle.
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_sessions_clean_the_events_once(spark, small_dir):
     assert "shop_events" not in physical_plan(jobs.customer_sessions(spark, small_dir))
 
