@@ -61,7 +61,7 @@ def test_reject_summary_sorts_no_records(spark, small_dir):
     assert_records_are_hashed(physical_plan(jobs.reject_summary(spark, small_dir)))
 
 
-@pytest.mark.parametrize("name", ["reject_reasons"])
+@pytest.mark.parametrize("name", ["reject_reasons", "reject_summary"])
 def test_first_records_are_found_in_many_tasks(spark, small_dir, name):
     plan = physical_plan(getattr(jobs, name)(spark, small_dir))
     shuffles = [line for line in plan.splitlines() if "hashpartitioning(_k#" in line]
