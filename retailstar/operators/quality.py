data_quality_profile: count each distinct value once

Symptom: Tasks ran out of memory on columns of mostly different values and spilled.
Evidence: Every value was kept with two names and four counts: 218 MB in the largest task on 0.13 GB.
Fix: Count the cells per column number and value, then derive all figures from these counts.
Effect: at 1 GB of input CPU 1582 -> 850 s, shuffle 1.76 -> 1.94 GB, spill 1.54 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 7740 -> 3585 s, shuffle 9.37 -> 11.76 GB, spill 5.33 -> 0.00 GB, read 5.36 -> 5.36 GB, longest task 75 -> 23 s, peak JVM execution memory of a task 1342 -> 885 MB; with hot keys, at 1 GB of input CPU 1674 -> 759 s, shuffle 1.75 -> 1.91 GB, spill 1.53 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 705 -> 738 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.parse import parse_integer
-from retailstar.functions.text import NULL_TOKENS, apply_null_tokens, normalize_email, strip_text
+from retailstar.functions.text import NULL_TOKENS, apply_null_tokens, is_padded, normalize_email, strip_text
 from retailstar.operators.cleaning import ID_COLUMNS, RAW_COLUMNS
 from retailstar.operators.frequent_keys import join_totals
 
@@ -16,34 +16,34 @@ from retailstar.operators.frequent_keys import join_totals
 def profile_columns(tables: Mapping[str, DataFrame], columns: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Per (table, column): rows, NULLs, null tokens, padded cells, distinct values.
 
-    The tables are unpivoted to (table, column, value) and profiled by one
-    aggregation; the exact distinct count aggregates partially per task, so
-    a value repeated in a third of all cells costs one row per task.
+    The cells are first counted per distinct value, and everything else follows
+    from these counts. A task may hold millions of values, so each is stored with
+    its column's number and its count only. A value repeated in a third of all
+    cells costs one row per task.
     """
     parts, names = [], []
     for table, df in tables.items():
         cols = (columns or {}).get(table) or [
             c for c in df.columns if c not in ("rec_no", "src_file", "arrived_at")]
-        names += [(table, c) for c in cols]
-        parts.append(
-            df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-            .unpivot([], cols, "column_name", "value")
-            .withColumn("table_name", F.lit(table))
-        )
+        numbered = {str(len(names) + i): c for i, c in enumerate(cols)}
+        names += [(int(n), table, c) for n, c in numbered.items()]
+        parts.append(df.select(*[F.col(c).cast("string").alias(n) for n, c in numbered.items()])
+                     .unpivot([], list(numbered), "number", "value")
+                     .select(F.col("number").cast("int"), "value"))
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    v = F.col("value")
-    found = cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count(F.when(v.isNull(), 1)).cast("bigint").alias("nulls"),
-        F.count(F.when(v.isin(*NULL_TOKENS), 1)).cast("bigint").alias("null_tokens"),
-        F.count(F.when(strip_text(v) != v, 1)).cast("bigint").alias("padded"),
-        F.count_distinct(v).cast("bigint").alias("distinct_values"),
+    v, n = F.col("value"), F.col("cells")
+    found = cells.groupBy("number", "value").agg(F.count(F.lit(1)).alias("cells")).groupBy("number").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(v.isNull(), n)).alias("nulls"),
+        F.sum(F.when(v.isin(*NULL_TOKENS), n)).alias("null_tokens"),
+        F.sum(F.when(is_padded(v), n)).alias("padded"),
+        F.count(v).alias("distinct_values"),
     )
     # An empty table has no cells, but its columns are listed too.
-    listed = cells.sparkSession.createDataFrame(names, "table_name string, column_name string")
-    return listed.join(found, ["table_name", "column_name"], "left").na.fill(0)
+    listed = cells.sparkSession.createDataFrame(names, "number int, table_name string, column_name string")
+    return listed.join(found, "number", "left").drop("number").na.fill(0)
 
 
 def duplicate_records(sources: Mapping[str, DataFrame]) -> DataFrame:

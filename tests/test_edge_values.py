@@ -5,6 +5,7 @@ import random
 
 from retailstar.operators import cleaning, reports
 from retailstar.operators.graph import component_edges
+from retailstar.operators.quality import profile_columns
 from retailstar.operators.rules import kept_rows, tag_records
 from retailstar.plans import jobs
 
@@ -62,3 +63,14 @@ def test_cleaners_leave_their_reject_log(spark, small_dir, scratch):
     assert kept > 0 and rows.columns == ["source", "record_id", "reason"]
     assert rows.count() == jobs.reject_log(spark, small_dir, f"{scratch}/all").where(
         "logged AND source = 'payments'").count() > 0
+
+
+def test_profile_of_missing_repeated_and_padded_cells(spark):
+    rows = [(1, "a", None), (2, "a", ""), (3, " a", "N/A"), (4, None, "N/A"), (5, "a\u00a0", "n/a "), (6, "A", None)]
+    some = spark.createDataFrame(rows, "rec_no long, name string, city string")
+    found = profile_columns({"some": some, "none": some.where("false"), "same": some.select("name")})
+    assert sorted(map(tuple, found.collect())) == [
+        ("none", "city", 0, 0, 0, 0, 0), ("none", "name", 0, 0, 0, 0, 0),
+        ("same", "name", 6, 1, 0, 2, 4),
+        ("some", "city", 6, 2, 3, 1, 3), ("some", "name", 6, 1, 0, 2, 4)]
+    assert found.columns == ["table_name", "column_name", "rows", "nulls", "null_tokens", "padded", "distinct_values"]

@@ -69,6 +69,13 @@ def test_first_records_are_found_in_many_tasks(spark, small_dir, name):
     assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
 
 
+def test_profile_stores_one_count_per_value(spark, small_dir):
+    plan = physical_plan(jobs.data_quality_profile(spark, small_dir))
+    by_value = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "value#" in line.split("]")[0]]
+    # Column names or further counts beside every distinct value would fill a task's memory sooner.
+    assert by_value and all("keys=[number#" in line and line.count("count(") == 1 for line in by_value)
+
+
 def test_sessions_clean_the_events_once(spark, small_dir):
     assert "shop_events" not in physical_plan(jobs.customer_sessions(spark, small_dir))
 
