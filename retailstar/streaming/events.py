@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,11 +72,23 @@ def append_new_events(changed: DataFrame, batch_id: int, fact_dir: str, counts_d
 
 
 def log_arrivals(tagged: DataFrame, batch_id: int, rejects_dir: str, arrivals_dir: str | None = None) -> None:
-    """Write the batch's logged rejects, and its valid arrivals by day."""
-    _write(rejected_rows(tagged, events_spec()).where("logged"), rejects_dir, batch_id)
+    """Write the batch's logged rejects, and its valid arrivals by day.
+
+    For both, the landed files are read and checked once. What is needed of each arrival
+    is kept on the executors' disks in between: its day, and which record it was if rejected.
+    """
+    rejected = F.col("reason_code").isNotNull()
+    outcomes = tagged.select(*[F.when(rejected, F.col(c)).alias(c) for c in ("rec_no", "record_id")],
+                             "reason_code", "reason", "logged", F.to_date("arrived_at").alias("arrival_date"))
     if arrivals_dir:
-        _write(tagged.where("reason_code IS NULL").groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
-            F.count(F.lit(1)).alias("valid")), arrivals_dir, batch_id)
+        outcomes.persist(StorageLevel.DISK_ONLY)
+    try:
+        _write(rejected_rows(outcomes, events_spec()).where("logged"), rejects_dir, batch_id)
+        if arrivals_dir:
+            _write(outcomes.where(~rejected).groupBy("arrival_date").agg(F.count(F.lit(1)).alias("valid")),
+                   arrivals_dir, batch_id)
+    finally:
+        outcomes.unpersist()
 
 
 def _start(stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None], checkpoint: str,

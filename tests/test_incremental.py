@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import source_frames
 from retailstar.operators import cleaning, warehouse
+from retailstar.operators.rules import tag_by_rules
 from retailstar.plans import upsert
 from retailstar.streaming import events as ev
 
@@ -76,6 +77,25 @@ def test_redeliveries_are_counted_whatever_the_batches(spark, scratch):
     assert [r[1:] for r in found[0] if r[0] == dt.date(2025, 6, 1)] == [(0, 2)]
 
 
+def test_logging_a_batch_reads_its_arrivals_once(spark, scratch):
+    events = source_frames(spark)["events"]
+    # Every record comes twice.
+    rows, read = events.collect() * 2, spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), events.schema)
+    tagged = tag_by_rules(batch, cleaning.events_spec(), passthrough=("arrived_at",))
+    rejects, arrivals = os.path.join(scratch, "rej"), os.path.join(scratch, "arr")
+    ev.log_arrivals(tagged, 0, rejects, arrivals)
+    assert read.value == len(rows)
+    logged = spark.read.parquet(rejects).select("rec_no", "record_id", "reason_code").collect()
+    assert sorted(map(tuple, logged)) == [(3, "303", "missing_customer_id")] * 2 + [(4, "BAD_ID", "invalid_timestamp")] * 2
+    assert [tuple(r)[:2] for r in spark.read.parquet(arrivals).collect()] == [(dt.date(2025, 5, 1), 8)]
+
+
 def test_upserts_match_batch_tables_and_skip_merged_files(spark, scratch):
     raw = source_frames(spark)
     orders = raw["orders"].withColumn("src_file", F.when(F.col("rec_no") < 6, "a.json").otherwise("b.json"))
